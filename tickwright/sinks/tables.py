@@ -67,13 +67,22 @@ class TableSpace:
         cols = self.read(table).columns
         df.select(*cols).write.insertInto(self.full(table))
 
-    def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Drop and recreate ``table`` with the rows and schema of ``df``."""
+    def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None,
+                partition_by: Sequence[str] = ()) -> None:
+        """Drop and recreate ``table`` from ``schema`` (default: the rows' own schema), then load ``df``."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full(table)}")
-        writer = df.write.format("parquet").mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.full(table))
+        self.create_if_absent(table, schema or df.schema, partition_by)
+        self.append(table, df)
+
+    def write_balanced(self, table: str, df: DataFrame, partition: str, *within: str) -> None:
+        """Append to a partitioned table with tasks balanced by a range over (partition, *within).
+
+        A range split keeps each task's share of a large day bounded and
+        writes few files per partition folder.
+        """
+        cols = self.read(table).columns
+        balanced = df.select(*cols).repartitionByRange(partition, *within)
+        balanced.write.insertInto(self.full(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``."""
@@ -100,5 +109,25 @@ class TableSpace:
             raise ValueError("upsert batch touches too many partitions")
         current = self.read(table).where(F.col(partition).isin(touched))
         merged = upsert_merge(current, incoming, keys)
-        merged.write.mode("overwrite").parquet(staging)
+        merged.repartitionByRange(partition, *[k for k in keys if k != partition]).write.mode(
+            "overwrite").parquet(staging)
         self.overwrite_partitions(table, self.spark.read.parquet(staging))
+
+
+class UnboundedReadError(ValueError):
+    """A read of a day-partitioned table named no bound on its day column."""
+
+
+def bounded_scan(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
+    """Rows of a partitioned table with ``column`` in [start, end]; at least one bound is required.
+
+    The bounds become partition filters, so only the days in range are listed and read.
+    """
+    if start is None and end is None:
+        raise UnboundedReadError(f"a read of this table must bound {column!r}")
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(column) >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col(column) <= F.lit(end).cast("date"))
+    return df.where(cond)
