@@ -31,7 +31,7 @@ def export_by_key(rows: DataFrame, keys: DataFrame, key: str, order: Sequence[st
     """
     header = BOM + ",".join(columns)
     head = keys.select(F.col(key).alias(KEY_COLUMN)).distinct().select(
-        KEY_COLUMN, F.lit(0).alias("_part"), *[F.lit(None).cast("long").alias(f"_o{i}") for i in range(len(order))],
+        KEY_COLUMN, F.lit(0).alias("_part"), *[F.lit(None).cast(rows.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(order)],
         F.lit(header).alias("value"))
     body = rows.select(
         F.col(key).alias(KEY_COLUMN), F.lit(1).alias("_part"),
