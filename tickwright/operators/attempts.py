@@ -26,16 +26,14 @@ def retryable(status: Column) -> Column:
     return status.isNull() | (status == 429) | status.between(500, 599)
 
 
-def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: bool = False,
-                    parse: bool = True) -> DataFrame:
-    """One row per request with its final attempt and outcome.
-
-    Columns: the request's columns; ``response_id``, ``attempt``, ``url``,
-    ``status``, ``error``, ``fetched_at`` (and ``body`` when ``keep_body``) of
-    the final attempt -- the deciding one, else the highest landed one;
-    ``outcome`` ('answered', 'exhausted' or 'missing'); ``attempts`` as the
-    retry policy counts them; ``landed`` (distinct landed rows); and, when
-    ``parse``, ``payload`` = struct<valid, msg, bars> of the final body.
+def final_attempts(responses: DataFrame, *, keep_body: bool = False, parse: bool = True) -> DataFrame:
+    """Per ``request_id`` of the landed attempts: the final attempt and how the attempts went.
+
+    The final attempt is the deciding one, else the highest landed one.
+    Columns: ``request_id``, ``response_id``, ``attempt``, ``url``,
+    ``status``, ``error``, ``fetched_at`` (and ``body`` when ``keep_body``),
+    ``payload`` = struct<valid, msg, bars> when ``parse``, ``_deciding``,
+    ``_retried`` (distinct retryable attempts among 1..4) and ``landed``.
     """
     resp = responses.select("request_id", "response_id", "attempt", "status", "error", "url",
                             "fetched_at", "body")
@@ -56,14 +54,18 @@ def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: boo
     retry_attempts = F.collect_set(
         F.when(F.col("attempt").between(1, MAX_ATTEMPTS) & retryable(F.col("status")), F.col("attempt"))
     ).over(whole)
-    final = (
+    return (
         resp.withColumn("_rn", F.row_number().over(order))
         .withColumn("_retried", F.size(retry_attempts))
         .withColumn("landed", F.size(F.collect_set("response_id").over(whole)))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
-    joined = requests.join(final, "request_id", "left")
+
+
+def attach_finals(requests: DataFrame, finals: DataFrame) -> DataFrame:
+    """Join requests (batch or streaming) to their final attempts and add ``outcome`` and ``attempts``."""
+    joined = requests.join(finals, "request_id", "left")
     outcome = (
         F.when(F.col("_deciding"), F.lit("answered"))
         .when(F.col("_retried") == MAX_ATTEMPTS, F.lit("exhausted"))
@@ -82,6 +84,20 @@ def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: boo
     )
 
 
+def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: bool = False,
+                    parse: bool = True) -> DataFrame:
+    """One row per request with its final attempt and outcome.
+
+    Columns: the request's columns; ``response_id``, ``attempt``, ``url``,
+    ``status``, ``error``, ``fetched_at`` (and ``body`` when ``keep_body``) of
+    the final attempt -- the deciding one, else the highest landed one;
+    ``outcome`` ('answered', 'exhausted' or 'missing'); ``attempts`` as the
+    retry policy counts them; ``landed`` (distinct landed rows); and, when
+    ``parse``, ``payload`` = struct<valid, msg, bars> of the final body.
+    """
+    return attach_finals(requests, final_attempts(responses, keep_body=keep_body, parse=parse))
+
+
 def with_verdict(resolved: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reason`` and the reject ``msg`` to resolved fetches.
 
