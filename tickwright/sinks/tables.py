@@ -43,7 +43,15 @@ class TableSpace:
         return f"`{self.name}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.name)
+        return self.spark.catalog.tableExists(f"{self.name}.{table}")
+
+    def location(self, table: str) -> str:
+        """Folder holding the files of ``table``."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full(table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def partition_columns(self, table: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.name}.{table}") if c.isPartition]
 
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.name)]
@@ -84,11 +92,25 @@ class TableSpace:
         balanced = df.select(*cols).repartitionByRange(partition, *within)
         balanced.write.insertInto(self.full(table))
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df``."""
+    def overwrite_partitions(self, table: str, df: DataFrame, touched: Sequence | None = None) -> None:
+        """Replace only the partitions present in ``df``; every other partition keeps its files.
+
+        The rows are written through the table's folder with dynamic partition
+        overwrite (a per-write option).  The written partitions are then
+        registered in the catalog: ``touched`` lists their values when the
+        table has one partition column, else every partition folder is recovered.
+        """
         cols = self.read(table).columns
-        (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.full(table), overwrite=True))
+        parts = self.partition_columns(table)
+        (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(self.location(table)))
+        if touched is not None and len(parts) == 1:
+            specs = " ".join(f"PARTITION (`{parts[0]}` = '{v}')" for v in touched)
+            if specs:
+                self.spark.sql(f"ALTER TABLE {self.full(table)} ADD IF NOT EXISTS {specs}")
+        else:
+            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        self.spark.sql(f"REFRESH TABLE {self.full(table)}")
 
     def upsert(self, table: str, incoming: DataFrame, keys: Sequence[str], partition: str,
                staging: str) -> None:
@@ -111,7 +133,7 @@ class TableSpace:
         merged = upsert_merge(current, incoming, keys)
         merged.repartitionByRange(partition, *[k for k in keys if k != partition]).write.mode(
             "overwrite").parquet(staging)
-        self.overwrite_partitions(table, self.spark.read.parquet(staging))
+        self.overwrite_partitions(table, self.spark.read.parquet(staging), touched)
 
 
 class UnboundedReadError(ValueError):

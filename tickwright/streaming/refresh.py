@@ -78,7 +78,7 @@ def versioned_upsert(space: TableSpace, table: str, incoming: DataFrame, keys: l
     merged = latest_per_key(current.unionByName(incoming.select(*current.columns)), keys, version)
     merged.repartitionByRange(partition, *[k for k in keys if k != partition]).write.mode(
         "overwrite").parquet(staging)
-    space.overwrite_partitions(table, space.spark.read.parquet(staging))
+    space.overwrite_partitions(table, space.spark.read.parquet(staging), touched)
 
 
 class PriceRequestStream:
