@@ -8,9 +8,10 @@ touches and leaves every other partition's files alone.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,7 @@ class TableSpace:
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.name = name or f"tw_{uuid.uuid4().hex[:12]}"
+        self.name = name or f"tw_{hashlib.sha1(self.folder.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{self.folder}'")
 
     def full(self, table: str) -> str:
@@ -61,14 +62,26 @@ class TableSpace:
 
     def create_if_absent(self, table: str, schema: T.StructType,
                          partition_by: Sequence[str] = ()) -> bool:
-        """Create ``table`` from ``schema`` unless it exists; True when it was created.
+        """Create ``table`` from ``schema`` unless it exists; True when it was created empty.
 
-        Errors other than the table already existing propagate.
+        When the catalog has lost the table but its files remain (a job
+        resumed in a new session), the files are attached again, partitions
+        included, and False is returned.  Other errors propagate.
         """
-        existed = self.exists(table)
+        if self.exists(table):
+            return False
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full(table)} ({_ddl(schema)}) USING parquet{parts}")
-        return not existed
+        ddl = f"CREATE TABLE IF NOT EXISTS {self.full(table)} ({_ddl(schema)}) USING parquet{parts}"
+        try:
+            self.spark.sql(ddl)
+            return True
+        except PySparkException as e:
+            if e.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+        self.spark.sql(f"{ddl} LOCATION '{self.folder}/{table}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        return False
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, keeping duplicates; columns are matched by name."""
@@ -77,10 +90,23 @@ class TableSpace:
 
     def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None,
                 partition_by: Sequence[str] = ()) -> None:
-        """Drop and recreate ``table`` from ``schema`` (default: the rows' own schema), then load ``df``."""
+        """Drop ``table`` and recreate it from ``schema`` (default: the rows' own schema) holding ``df``.
+
+        The new files overwrite the table's folder, so nothing of the old
+        table -- rows or columns -- survives.
+        """
+        schema = schema or df.schema
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full(table)}")
-        self.create_if_absent(table, schema or df.schema, partition_by)
-        self.append(table, df)
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        writer = rows.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.folder}/{table}")
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.full(table)} ({_ddl(schema)}) USING parquet{parts} "
+                       f"LOCATION '{self.folder}/{table}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
 
     def write_balanced(self, table: str, df: DataFrame, partition: str, *within: str) -> None:
         """Append to a partitioned table with tasks balanced by a range over (partition, *within).
