@@ -8,7 +8,8 @@ all landed, else ``missing``.
 
 The work is keyed by ``request_id`` only, never by symbol, so a symbol that
 carries a large share of all requests does not make a hot partition.  Bodies
-are parsed before the shuffle, so only typed bars cross the network.
+are parsed after that shuffle, in parallel over its partitions, and only for
+the final attempt of each request.
 """
 
 from __future__ import annotations
@@ -40,10 +41,6 @@ def final_attempts(responses: DataFrame, *, keep_body: bool = False, parse: bool
     deciding = F.coalesce(F.col("attempt").between(1, MAX_ATTEMPTS) & ~retryable(F.col("status")),
                           F.lit(False))
     resp = resp.withColumn("_deciding", deciding)
-    if parse:
-        resp = resp.withColumn("payload", price_payload(F.col("body")))
-    if not keep_body:
-        resp = resp.drop("body")
 
     order = Window.partitionBy("request_id").orderBy(
         F.col("_deciding").desc(),
@@ -54,13 +51,17 @@ def final_attempts(responses: DataFrame, *, keep_body: bool = False, parse: bool
     retry_attempts = F.collect_set(
         F.when(F.col("attempt").between(1, MAX_ATTEMPTS) & retryable(F.col("status")), F.col("attempt"))
     ).over(whole)
-    return (
+    final = (
         resp.withColumn("_rn", F.row_number().over(order))
         .withColumn("_retried", F.size(retry_attempts))
         .withColumn("landed", F.size(F.collect_set("response_id").over(whole)))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
+    # Parse after the shuffle: only final attempts, spread over the shuffle partitions.
+    if parse:
+        final = final.withColumn("payload", price_payload(F.col("body")))
+    return final if keep_body else final.drop("body")
 
 
 def attach_finals(requests: DataFrame, finals: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from tickwright.storage import write_tasks
 
 BOM = "﻿"
 KEY_COLUMN = "file_key"
@@ -39,7 +40,7 @@ def export_by_key(rows: DataFrame, keys: DataFrame, key: str, order: Sequence[st
         F.to_csv(F.struct(*columns), WRITE_OPTIONS).alias("value"))
     sort_cols = [KEY_COLUMN, "_part"] + [f"_o{i}" for i in range(len(order))]
     lines = head.unionByName(body, allowMissingColumns=True)
-    (lines.repartition(KEY_COLUMN).sortWithinPartitions(*sort_cols)
+    (lines.repartition(write_tasks(rows.sparkSession), KEY_COLUMN).sortWithinPartitions(*sort_cols)
      .select(KEY_COLUMN, "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(KEY_COLUMN).text(path))

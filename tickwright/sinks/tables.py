@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.operators.merge import upsert_merge
+from tickwright.storage import write_tasks
 
 # Distinct partition values an upsert may touch in one batch; a day table
 # gains one partition per trading day, so this bounds centuries of days.
@@ -115,7 +116,7 @@ class TableSpace:
         writes few files per partition folder.
         """
         cols = self.read(table).columns
-        balanced = df.select(*cols).repartitionByRange(partition, *within)
+        balanced = df.select(*cols).repartitionByRange(write_tasks(self.spark), partition, *within)
         balanced.write.insertInto(self.full(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame, touched: Sequence | None = None) -> None:
@@ -128,7 +129,8 @@ class TableSpace:
         """
         cols = self.read(table).columns
         parts = self.partition_columns(table)
-        (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        balanced = df.select(*cols).repartitionByRange(write_tasks(self.spark), *parts, *cols[:1])
+        (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.location(table)))
         if touched is not None and len(parts) == 1:
             specs = " ".join(f"PARTITION (`{parts[0]}` = '{v}')" for v in touched)
@@ -143,13 +145,18 @@ class TableSpace:
         """Keyed upsert of ``incoming`` (one row per key) into a table partitioned by ``partition``.
 
         Only the partitions named by incoming rows are read, merged and
-        rewritten.  The merged rows are staged in ``staging`` first, so a
+        rewritten.  The incoming rows are landed in ``staging`` once (they are
+        used three times), and the merged rows are staged there too, so a
         crash between the two writes can be redone from the staged copy, and
         a replay of the same batch writes the same rows.
         """
+        incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
+        incoming = self.spark.read.parquet(f"{staging}/incoming")
+        any_null = F.lit(False)
         for k in keys:
-            if incoming.where(F.col(k).isNull()).limit(1).count():
-                raise RequiredColumnError(f"null key column {k!r} in upsert batch")
+            any_null = any_null | F.col(k).isNull()
+        if incoming.where(any_null).limit(1).count():
+            raise RequiredColumnError(f"null key column among {list(keys)} in upsert batch")
         touched = [r[0] for r in incoming.select(partition).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
         if not touched:
             return
@@ -157,9 +164,8 @@ class TableSpace:
             raise ValueError("upsert batch touches too many partitions")
         current = self.read(table).where(F.col(partition).isin(touched))
         merged = upsert_merge(current, incoming, keys)
-        merged.repartitionByRange(partition, *[k for k in keys if k != partition]).write.mode(
-            "overwrite").parquet(staging)
-        self.overwrite_partitions(table, self.spark.read.parquet(staging), touched)
+        merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        self.overwrite_partitions(table, self.spark.read.parquet(f"{staging}/merged"), touched)
 
 
 class UnboundedReadError(ValueError):

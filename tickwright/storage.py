@@ -29,3 +29,13 @@ def storage_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder of its own for one run of ``job`` under the shared root."""
     return f"{storage_root(spark)}/tickwright/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def write_tasks(spark: SparkSession) -> int:
+    """Number of tasks for a partitioned write: the session's shuffle partition count.
+
+    Partitioned writes name this count explicitly so adaptive execution does
+    not fold a small write into one task that opens every partition's file in
+    turn; on a cluster the setting is sized for the data.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -68,7 +68,8 @@ def versioned_upsert(space: TableSpace, table: str, incoming: DataFrame, keys: l
     A stored row without a version loses to any incoming row.  Only the
     partitions named by incoming rows are rewritten.
     """
-    incoming = latest_per_key(incoming, keys, version)
+    latest_per_key(incoming, keys, version).write.mode("overwrite").parquet(f"{staging}/incoming")
+    incoming = space.spark.read.parquet(f"{staging}/incoming")
     touched = [r[0] for r in incoming.select(partition).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
     if not touched:
         return
@@ -76,9 +77,8 @@ def versioned_upsert(space: TableSpace, table: str, incoming: DataFrame, keys: l
         raise ValueError("batch touches too many partitions")
     current = space.read(table).where(F.col(partition).isin(touched))
     merged = latest_per_key(current.unionByName(incoming.select(*current.columns)), keys, version)
-    merged.repartitionByRange(partition, *[k for k in keys if k != partition]).write.mode(
-        "overwrite").parquet(staging)
-    space.overwrite_partitions(table, space.spark.read.parquet(staging), touched)
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    space.overwrite_partitions(table, space.spark.read.parquet(f"{staging}/merged"), touched)
 
 
 class PriceRequestStream:
