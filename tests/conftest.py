@@ -48,10 +48,12 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and np.isnan(v):
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (float, np.floating)):
+        if np.isnan(v):
+            return None
+        return int(v) if float(v).is_integer() and abs(v) < 2 ** 53 else float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -62,8 +64,6 @@ def _norm_value(v):
         return v.isoformat()
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, (np.floating,)):
-        return float(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
     return v
