@@ -52,9 +52,8 @@ def final_attempts(responses: DataFrame, *, keep_body: bool = False, parse: bool
         F.when(F.col("attempt").between(1, MAX_ATTEMPTS) & retryable(F.col("status")), F.col("attempt"))
     ).over(whole)
     final = (
-        resp.withColumn("_rn", F.row_number().over(order))
-        .withColumn("_retried", F.size(retry_attempts))
-        .withColumn("landed", F.size(F.collect_set("response_id").over(whole)))
+        resp.select("*", F.row_number().over(order).alias("_rn"), F.size(retry_attempts).alias("_retried"),
+                    F.size(F.collect_set("response_id").over(whole)).alias("landed"))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
@@ -96,7 +95,10 @@ def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: boo
     retry policy counts them; ``landed`` (distinct landed rows); and, when
     ``parse``, ``payload`` = struct<valid, msg, bars> of the final body.
     """
-    return attach_finals(requests, final_attempts(responses, keep_body=keep_body, parse=parse))
+    # Only attempts of these requests matter; the semi-join shares the request_id
+    # partitioning of the window and the final join, so it adds no exchange.
+    mine = responses.join(requests.select("request_id"), "request_id", "left_semi")
+    return attach_finals(requests, final_attempts(mine, keep_body=keep_body, parse=parse))
 
 
 def with_verdict(resolved: DataFrame) -> DataFrame:
