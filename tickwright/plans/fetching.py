@@ -32,6 +32,11 @@ def land_fetches(spark: SparkSession, verdicts: DataFrame, folder: str) -> DataF
     return spark.read.parquet(folder)
 
 
+def verdicts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved fetches of ``folder``'s requests, for reports that only read them."""
+    return fetch_verdicts(read_table(spark, folder, "price_requests"), read_table(spark, folder, "price_responses"))
+
+
 def landed_verdicts(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, str]:
     """Resolve the requests of ``folder`` against their landed attempts, land them, and return the copy."""
     out = job_folder(spark, job)
@@ -75,8 +80,7 @@ def status_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_unnest(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per bar of every accepted response, with its array position."""
-    landed, _ = landed_verdicts(spark, folder, "payload_unnest")
-    return accepted_bars(landed).select("request_id", "pos", *API_NAMES)
+    return accepted_bars(verdicts_of(spark, folder)).select("request_id", "pos", *API_NAMES)
 
 
 def ingest_prices_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,5 +98,4 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 
 def latest_per_key_query(spark: SparkSession, folder: str) -> DataFrame:
     """Last incoming bar per symbol and day, with the request and position it came from."""
-    landed, _ = landed_verdicts(spark, folder, "latest_per_key")
-    return latest_bars(accepted_bars(landed)).select(*API_NAMES, "request_id", "pos")
+    return latest_bars(accepted_bars(verdicts_of(spark, folder))).select(*API_NAMES, "request_id", "pos")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwright.operators.attempts import accepted_bars
 from tickwright.operators.merge import latest_per_key
 from tickwright.operators.requests import route_markets
-from tickwright.plans.fetching import REJECT_COLUMNS, fetch_verdicts, land_fetches, latest_bars
+from tickwright.plans.fetching import REJECT_COLUMNS, fetch_verdicts, land_fetches, latest_bars, verdicts_of
 from tickwright.schemas import API_KEY, API_NAMES, API_SCHEMA, API_VALUE_NAMES, PRICE_POINT_SCHEMA
 from tickwright.sinks.csv_export import export_by_key, read_export
 from tickwright.sinks.tables import TableSpace
@@ -130,17 +130,17 @@ def append_load_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_dates_per_symbol(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct days per symbol in the appended rows."""
-    bars = PriceIngest(spark, folder, "approx_distinct_dates").bars()
+    bars = accepted_bars(verdicts_of(spark, folder))
     return bars.groupBy("stock_id").agg(
         F.approx_count_distinct("date", rsd).cast("double").alias("distinct_dates_est"))
 
 
 def append_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Symbol-days appended more than once, with how many distinct versions they have."""
-    bars = PriceIngest(spark, folder, "append_duplicate_report").bars()
-    per = bars.groupBy("stock_id", "date").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*API_NAMES)).alias("variants"))
+    bars = accepted_bars(verdicts_of(spark, folder)).select(*API_NAMES)
+    versions = bars.groupBy(*API_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    per = versions.groupBy("stock_id", "date").agg(
+        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("variants"))
     return per.where(F.col("copies") > 1)
 
 
@@ -168,8 +168,7 @@ def verify_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows an upsert would change, naming the changed columns, with close before and after."""
-    run = PriceIngest(spark, folder, "upsert_change_log")
-    winners = latest_bars(run.bars()).select(*API_NAMES)
+    winners = latest_bars(accepted_bars(verdicts_of(spark, folder))).select(*API_NAMES)
     stored = read_table(spark, folder, "stored_prices")
     old = stored.select(*API_KEY, *[F.col(c).alias(f"_old_{c}") for c in API_VALUE_NAMES])
     joined = winners.join(old, API_KEY, "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators import requests as R
-from tickwright.plans.fetching import landed_verdicts
+from tickwright.plans.fetching import verdicts_of
 from tickwright.sources.tables import read_table
 from tickwright.storage import job_folder
 
@@ -70,7 +70,7 @@ def refresh_window_plan(spark: SparkSession, folder: str, dataset: str = DATASET
 
 def reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected requests by reason and status, with requests and distinct symbols."""
-    landed, _ = landed_verdicts(spark, folder, "reject_report")
+    landed = verdicts_of(spark, folder)
     return (landed.where(~F.col("accepted")).groupBy("reason", "status")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("data_id").alias("symbols"))
             .select("reason", F.col("status").cast("int").alias("status"), "requests", "symbols"))
@@ -78,7 +78,7 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct symbol windows to request again: no answer came, and no copy of the window was answered."""
-    landed, _ = landed_verdicts(spark, folder, "price_refetch_plan")
+    landed = verdicts_of(spark, folder)
     unanswered = F.col("outcome") != "answered"
     grouped = landed.groupBy(*R.REQUEST_KEY).agg(
         F.count(F.when(unanswered, F.lit(1))).alias("requests"),
@@ -89,7 +89,7 @@ def price_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def unserved_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Requested symbols for which no request ever returned a bar."""
-    landed, _ = landed_verdicts(spark, folder, "unserved_symbols")
+    landed = verdicts_of(spark, folder)
     got_bar = F.col("accepted") & (F.size("payload.bars") > 0)
     per = (landed.where(F.col("data_id").isNotNull()).groupBy("data_id").agg(
         F.count(F.lit(1)).alias("requests"),
