@@ -95,9 +95,11 @@ def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: boo
     retry policy counts them; ``landed`` (distinct landed rows); and, when
     ``parse``, ``payload`` = struct<valid, msg, bars> of the final body.
     """
-    # Only attempts of these requests matter; the semi-join shares the request_id
-    # partitioning of the window and the final join, so it adds no exchange.
-    mine = responses.join(requests.select("request_id"), "request_id", "left_semi")
+    # Only attempts of these requests matter.  Copies of a landed row are dropped
+    # first with map-side combining, so a response landed many times is not a hot
+    # request in the window below.
+    mine = (responses.join(requests.select("request_id"), "request_id", "left_semi")
+            .dropDuplicates(["response_id"]))
     return attach_finals(requests, final_attempts(mine, keep_body=keep_body, parse=parse))
 
 
