@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows the SQL states (DuckDB over the same tables)."""
+"""Every job that has result SQL returns exactly the rows the SQL states (DuckDB over the same tables)."""
 
 import importlib
 

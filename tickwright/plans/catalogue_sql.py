@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the course catalogue jobs, used to test them."""
+"""SQL (DuckDB dialect) stating the results of the course catalogue jobs, used to test them."""
 
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fetch jobs, used to test them.
+"""SQL (DuckDB dialect) stating the results of the fetch jobs, used to test them.
 
 Each statement states a job's result over the landed tables registered as
 views (``price_requests``, ``price_responses``, ``stored_prices``,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-symbol export and catalog jobs, used to test them."""
+"""SQL (DuckDB dialect) stating the results of the per-symbol export and catalog jobs, used to test them."""
 
 CSV_EXPORT_SQL = """
 SELECT stock_id AS file_stock_id, CAST(row_number() OVER (PARTITION BY stock_id ORDER BY date) AS INTEGER) AS line,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the storing ingest jobs, used to test them."""
+"""SQL (DuckDB dialect) stating the results of the storing ingest jobs, used to test them."""
 
 from tickwright.plans.fetching_sql import BAR_NAMES, FETCH_VERDICTS
 

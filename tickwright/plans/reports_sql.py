@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-table reports, used to test them."""
+"""SQL (DuckDB dialect) stating the results of the stored-table reports, used to test them."""
 
 COUNT_BY_SYMBOL_SQL = "SELECT stock_id, count(*) AS cnt FROM stored_prices GROUP BY stock_id"
 

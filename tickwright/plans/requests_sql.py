@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the request planning jobs, used to test them."""
+"""SQL (DuckDB dialect) stating the results of the request planning jobs, used to test them."""
 
 from tickwright.plans.fetching_sql import FETCH_VERDICTS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bulk CSV and warehouse jobs, used to test them."""
+"""SQL (DuckDB dialect) stating the results of the bulk CSV and warehouse jobs, used to test them."""
 
 
 def _long(c: str) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: each equals its batch counterpart."""
+"""SQL (DuckDB dialect) stating the results of the streaming jobs: each equals its batch counterpart."""
 
 from tickwright.plans.fetching_sql import FETCH_VERDICTS
 from tickwright.plans.ingest_sql import (
