@@ -97,3 +97,20 @@ def unserved_symbols(spark: SparkSession, folder: str) -> DataFrame:
         F.max("requested_at").alias("last_requested_at"),
         F.max(got_bar.cast("int")).alias("_served")))
     return per.where(F.col("_served") == 0).drop("_served")
+
+
+def fetch_wait_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market: requests, those answered, and how long answered requests waited for their final answer.
+
+    The wait runs from ``requested_at`` to the deciding attempt's ``fetched_at``,
+    in whole milliseconds; a slow market shows up as a long tail.
+    """
+    routed = R.route_markets(verdicts_of(spark, folder), read_table(spark, folder, "symbol_markets"))
+    answered = F.col("outcome") == "answered"
+    wait_ms = F.floor((F.unix_micros("fetched_at") - F.unix_micros("requested_at")) / 1000).cast("bigint")
+    return routed.groupBy("market").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(answered, F.lit(1))).alias("answered"),
+        F.sum(F.when(answered, wait_ms)).alias("total_wait_ms"),
+        F.max(F.when(answered, wait_ms)).alias("max_wait_ms"),
+        F.count(F.when(answered & (wait_ms > 60_000), F.lit(1))).alias("over_one_minute"))

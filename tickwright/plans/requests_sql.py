@@ -93,3 +93,15 @@ SELECT data_id, count(*) AS requests, count(*) FILTER (WHERE NOT accepted) AS re
 FROM verdicts WHERE data_id IS NOT NULL GROUP BY data_id
 HAVING NOT bool_or(accepted AND len(elems) > 0)
 """
+
+FETCH_WAIT_REPORT_SQL = FETCH_VERDICTS + """,
+w AS (
+  SELECT coalesce(m.market, 'default') AS market, v.outcome = 'answered' AS answered,
+         CAST(floor((epoch_us(v.fetched_at) - epoch_us(v.requested_at)) / 1000) AS BIGINT) AS wait_ms
+  FROM verdicts v LEFT JOIN symbol_markets m ON v.data_id = m.stock_id)
+SELECT market, count(*) AS requests, count(*) FILTER (WHERE answered) AS answered,
+       CAST(sum(wait_ms) FILTER (WHERE answered) AS BIGINT) AS total_wait_ms,
+       max(wait_ms) FILTER (WHERE answered) AS max_wait_ms,
+       count(*) FILTER (WHERE answered AND wait_ms > 60000) AS over_one_minute
+FROM w GROUP BY market
+"""

@@ -107,3 +107,16 @@ def price_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk lines that disagree with the stored bar of the same symbol and day."""
     return B.reconcile(read_table(spark, folder, "bulk_price_rows"), read_table(spark, folder, "stored_prices"),
                        DATE_FORMAT)
+
+
+def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bulk file: lines, violating lines, violations, and whether the all-or-nothing load accepts it."""
+    lines = read_table(spark, folder, "bulk_price_rows")
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    bad = B.violations(lines, DATE_FORMAT).groupBy("file_name").agg(
+        F.count_distinct("line_no").alias("bad_lines"), F.count(F.lit(1)).alias("violations"))
+    z = F.lit(0).cast("bigint")
+    joined = per_file.join(bad, "file_name", "left")
+    return joined.select("file_name", "lines", F.coalesce("bad_lines", z).alias("bad_lines"),
+                         F.coalesce("violations", z).alias("violations"),
+                         F.col("bad_lines").isNull().alias("accepted"))

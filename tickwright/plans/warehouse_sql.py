@@ -72,3 +72,12 @@ SELECT * FROM (
   FROM b JOIN stored_prices s ON b.StockID = s.stock_id AND b."Date" = s.date)
 WHERE len(changed) > 0
 """
+
+WAREHOUSE_LOAD_REPORT_SQL = f"""
+WITH v AS (SELECT * FROM ({_VIOLATIONS}) WHERE problem IS NOT NULL),
+f AS (SELECT file_name, count(*) AS lines FROM bulk_price_rows GROUP BY file_name),
+b AS (SELECT file_name, count(DISTINCT line_no) AS bad_lines, count(*) AS violations FROM v GROUP BY file_name)
+SELECT f.file_name, f.lines, coalesce(b.bad_lines, 0) AS bad_lines, coalesce(b.violations, 0) AS violations,
+       b.bad_lines IS NULL AS accepted
+FROM f LEFT JOIN b ON f.file_name = b.file_name
+"""
