@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.payload import price_payload
+from tickwright.functions.payload import with_price_payload
 
 MAX_ATTEMPTS = 4
 
@@ -57,9 +57,10 @@ def final_attempts(responses: DataFrame, *, keep_body: bool = False, parse: bool
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
-    # Parse after the shuffle: only final attempts, spread over the shuffle partitions.
+    # Parse after the shuffle: only final attempts, spread over the shuffle partitions,
+    # each body once.
     if parse:
-        final = final.withColumn("payload", price_payload(F.col("body")))
+        final = with_price_payload(final)
     return final if keep_body else final.drop("body")
 
 
