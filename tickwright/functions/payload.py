@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.once import with_once
+
 # Bar fields of the price API and the JSON type each must have when present.
 BAR_FIELD_KINDS = [
     ("date", "text"),
@@ -88,11 +90,6 @@ def price_payload(body: Column) -> Column:
     return F.struct(valid.alias("valid"), body_message(v).alias("msg"), bars.alias("bars"))
 
 
-def _once(df: DataFrame, **cols: Column) -> DataFrame:
-    """Add ``cols`` through a generator, so each is evaluated once per row even when read many times."""
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
-
-
 def with_price_payload(df: DataFrame, body: str = "body", out: str = "payload") -> DataFrame:
     """Add ``out`` = struct<valid, msg, bars> for the body column, as ``price_payload`` defines it.
 
@@ -100,9 +97,9 @@ def with_price_payload(df: DataFrame, body: str = "body", out: str = "payload")
     is computed once per row: the optimizer would otherwise copy the parse into
     every filter and projection that reads the result.
     """
-    d = _once(df, _v=parsed_body(F.col(body)))
-    d = _once(d, _data=F.try_variant_get(F.col("_v"), "$.data", "array<variant>"), _msg=body_message(F.col("_v")))
-    d = _once(d, _valid=F.coalesce(F.col("_data").isNotNull() & F.forall(F.col("_data"), _bar_ok), F.lit(False)))
-    d = _once(d, _bars=F.when(F.col("_valid"), F.transform(F.col("_data"), _bar_values)))
+    d = with_once(df, _v=parsed_body(F.col(body)))
+    d = with_once(d, _data=F.try_variant_get(F.col("_v"), "$.data", "array<variant>"), _msg=body_message(F.col("_v")))
+    d = with_once(d, _valid=F.coalesce(F.col("_data").isNotNull() & F.forall(F.col("_data"), _bar_ok), F.lit(False)))
+    d = with_once(d, _bars=F.when(F.col("_valid"), F.transform(F.col("_data"), _bar_values)))
     payload = F.struct(F.col("_valid").alias("valid"), F.col("_msg").alias("msg"), F.col("_bars").alias("bars"))
     return d.withColumn(out, payload).drop("_v", "_data", "_msg", "_valid", "_bars")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.once import with_once
+
 LINK_PREFIX = "https://courses.example/courses/"
 PRODUCTS_PATH = "$.data.courseData.products"
 
@@ -56,13 +58,14 @@ def probes(pages: DataFrame) -> DataFrame:
     first = pages.where(F.col("page").isNull()).select("category", "fetch_id", "url", "status", "body", "fetched_at")
     latest = first.groupBy("category").agg(
         F.max_by(F.struct("fetch_id", "url", "status", "body"), F.struct("fetched_at", "fetch_id")).alias("p"))
-    v = F.try_parse_json(F.col("p.body"))
-    limit = _number(v, "$._metadata.limit")
-    count = _number(v, "$._metadata.count")
+    parsed = with_once(latest, _v=F.try_parse_json(F.col("p.body")))
+    paging = with_once(parsed, page_limit=_number(F.col("_v"), "$._metadata.limit"),
+                       total_count=_number(F.col("_v"), "$._metadata.count"))
+    limit, count = F.col("page_limit"), F.col("total_count")
     usable = (F.col("p.status") == 200) & limit.isNotNull() & count.isNotNull() & (limit != 0)
     n_pages = F.when(usable, F.when(count == 0, F.lit(0)).otherwise(F.ceil(count / limit))).cast("bigint")
-    return latest.select("category", "p.fetch_id", "p.url", "p.status", limit.alias("page_limit"),
-                         count.alias("total_count"), n_pages.alias("n_pages"))
+    return paging.select("category", "p.fetch_id", "p.url", "p.status", "page_limit", "total_count",
+                         n_pages.alias("n_pages"))
 
 
 def page_plan(probe: DataFrame) -> DataFrame:
@@ -83,9 +86,11 @@ def page_results(pages: DataFrame, plan: DataFrame) -> DataFrame:
     landed = pages.where(F.col("page").isNotNull()).groupBy("category", "page").agg(
         F.max_by(F.struct("fetch_id", "status", "body"), F.struct("fetched_at", "fetch_id")).alias("l"))
     joined = plan.join(landed, ["category", "page"], "left")
-    products = F.try_variant_get(F.try_parse_json(F.col("l.body")), PRODUCTS_PATH, "array<variant>")
+    parsed = with_once(joined, _products=F.try_variant_get(F.try_parse_json(F.col("l.body")), PRODUCTS_PATH,
+                                                           "array<variant>"))
+    products = F.col("_products")
     ok = F.coalesce((F.col("l.status") == 200) & products.isNotNull(), F.lit(False))
-    return joined.select(
+    return parsed.select(
         "category", "page", "url", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"),
         ok.alias("ok"), F.when(ok, F.size(products)).alias("n_products"), F.when(ok, products).alias("products"))
 
