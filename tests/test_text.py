@@ -45,3 +45,14 @@ def test_day_rules(spark):
     for bad in ["2024-02-30", "30/01/2024", "N/A", "2024-01-02 25:00:00", "2024-01-02T00:00:00", " 2024-01-02", "",
                 None]:
         assert one(spark, parse_day, bad) is None
+
+
+def test_empty_symbol_text_refuses_only_the_strict_check(spark):
+    from tickwright.operators.bulk import violations
+    # Made-up bulk line whose symbol cell is empty text rather than missing.
+    line = spark.createDataFrame([("f.csv", 2, "", "1", "1", "1", "1.0", "1.0", "1.0", "1.0", "0", "2024-01-02")],
+                                 "file_name string, line_no long, StockID string, TradeVolume string, "
+                                 "Transaction string, TradeValue string, Open string, Max string, Min string, "
+                                 "Close string, Change string, Date string")
+    assert [(r.column_name, r.problem) for r in violations(line).collect()] == [("StockID", "empty")]
+    assert violations(line, text_may_be_empty=True).count() == 0

@@ -44,12 +44,16 @@ def parse_dates(lines: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
                         day.isNotNull().alias("ok"))
 
 
-def violations(lines: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """One row per (line, column) whose cell is empty or does not parse."""
+def violations(lines: DataFrame, fmt: str = "yyyy-MM-dd", text_may_be_empty: bool = False) -> DataFrame:
+    """One row per (line, column) whose cell is empty or does not parse.
+
+    With ``text_may_be_empty`` (the load rule) empty text in ``StockID`` is a
+    value; only a null cell is missing.
+    """
     checks = []
     for n in WAREHOUSE_NAMES:
         raw = F.col(n)
-        empty = raw.isNull() | (raw == "")
+        empty = raw.isNull() if (text_may_be_empty and n == "StockID") else raw.isNull() | (raw == "")
         bad = F.lit(False) if n == "StockID" else cast_cell(n, fmt).isNull()
         problem = F.when(empty, F.lit("empty")).when(bad, F.lit("bad_value"))
         checks.append(F.struct(F.lit(n).alias("column_name"), problem.alias("problem")))
@@ -59,7 +63,7 @@ def violations(lines: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
 
 def refused_files(lines: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
     """Files with at least one violation, with their violation and line counts."""
-    v = violations(lines, fmt)
+    v = violations(lines, fmt, text_may_be_empty=True)
     return v.groupBy("file_name").agg(F.count(F.lit(1)).alias("violations"),
                                       F.count_distinct("line_no").alias("bad_lines"))
 

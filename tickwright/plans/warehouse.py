@@ -65,7 +65,7 @@ def load_warehouse_lines(space: TableSpace, lines: DataFrame, report_path: str,
     in one write.  With ``strict`` any refusal raises after the report is written.
     """
     space.create_if_absent(table, WAREHOUSE_SCHEMA, partition_by=["Date"])
-    bad = B.violations(lines, DATE_FORMAT)
+    bad = B.violations(lines, DATE_FORMAT, text_may_be_empty=True)
     bad.write.mode("overwrite").parquet(report_path)
     report = space.spark.read.parquet(report_path)
     refused = report.select("file_name").distinct()
@@ -113,7 +113,7 @@ def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per bulk file: lines, violating lines, violations, and whether the all-or-nothing load accepts it."""
     lines = read_table(spark, folder, "bulk_price_rows")
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    bad = B.violations(lines, DATE_FORMAT).groupBy("file_name").agg(
+    bad = B.violations(lines, DATE_FORMAT, text_may_be_empty=True).groupBy("file_name").agg(
         F.count_distinct("line_no").alias("bad_lines"), F.count(F.lit(1)).alias("violations"))
     z = F.lit(0).cast("bigint")
     joined = per_file.join(bad, "file_name", "left")

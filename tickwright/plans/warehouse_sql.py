@@ -34,20 +34,23 @@ LOAD_PRICE_SNAPSHOT_SQL = f"SELECT {_TYPED} FROM bulk_price_rows"
 LOAD_MARGIN_SNAPSHOT_SQL = "SELECT * FROM margin_short_rows"
 
 
-def _problem(c: str) -> str:
+def _problem(c: str, text_may_be_empty: bool = False) -> str:
     typed = {**{k: _long(k) for k in _INTS}, **{k: _double(k) for k in _DOUBLES}, "Date": _day("Date")}
     bad = f"({typed[c]}) IS NULL" if c in typed else "false"
+    empty = f"\"{c}\" IS NULL" if (text_may_be_empty and c == "StockID") else f"\"{c}\" IS NULL OR \"{c}\" = ''"
     return (f"SELECT file_name, line_no, '{c}' AS column_name, "
-            f"CASE WHEN \"{c}\" IS NULL OR \"{c}\" = '' THEN 'empty' WHEN {bad} THEN 'bad_value' END AS problem "
+            f"CASE WHEN {empty} THEN 'empty' WHEN {bad} THEN 'bad_value' END AS problem "
             f"FROM bulk_price_rows")
 
 
-_VIOLATIONS = " UNION ALL ".join(_problem(c) for c in ["StockID"] + _INTS + _DOUBLES + ["Date"])
+_COLUMNS = ["StockID"] + _INTS + _DOUBLES + ["Date"]
+_VIOLATIONS = " UNION ALL ".join(_problem(c) for c in _COLUMNS)
+_LOAD_VIOLATIONS = " UNION ALL ".join(_problem(c, text_may_be_empty=True) for c in _COLUMNS)
 
 REQUIRED_CHECK_SQL = f"SELECT * FROM ({_VIOLATIONS}) WHERE problem IS NOT NULL"
 
 _LOADED = f"""
-WITH v AS (SELECT * FROM ({_VIOLATIONS}) WHERE problem IS NOT NULL),
+WITH v AS (SELECT * FROM ({_LOAD_VIOLATIONS}) WHERE problem IS NOT NULL),
 loaded AS (SELECT {_TYPED} FROM bulk_price_rows WHERE file_name NOT IN (SELECT file_name FROM v))
 """
 
@@ -74,7 +77,7 @@ WHERE len(changed) > 0
 """
 
 WAREHOUSE_LOAD_REPORT_SQL = f"""
-WITH v AS (SELECT * FROM ({_VIOLATIONS}) WHERE problem IS NOT NULL),
+WITH v AS (SELECT * FROM ({_LOAD_VIOLATIONS}) WHERE problem IS NOT NULL),
 f AS (SELECT file_name, count(*) AS lines FROM bulk_price_rows GROUP BY file_name),
 b AS (SELECT file_name, count(DISTINCT line_no) AS bad_lines, count(*) AS violations FROM v GROUP BY file_name)
 SELECT f.file_name, f.lines, coalesce(b.bad_lines, 0) AS bad_lines, coalesce(b.violations, 0) AS violations,
