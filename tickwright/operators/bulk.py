@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.text import parse_day, parse_double, parse_long
-from tickwright.schemas import WAREHOUSE_NAMES
+from tickwright.schemas import API_TO_WAREHOUSE, API_VALUE_NAMES, WAREHOUSE_NAMES
 
 INTEGER_COLUMNS = ["TradeVolume", "Transaction", "TradeValue"]
 DOUBLE_COLUMNS = ["Open", "Max", "Min", "Close", "Change"]
@@ -75,16 +75,16 @@ def accepted_lines(lines: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
 
 
 def reconcile(lines: DataFrame, stored: DataFrame, fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Bulk lines that match a stored bar by symbol and day but disagree in some value."""
-    from tickwright.schemas import WAREHOUSE_TO_API
+    """Bulk lines that match a stored bar by symbol and day but disagree in some value.
+
+    ``changed`` names the differing columns in API layout order; null
+    against a value differs, null against null does not.
+    """
     typed = cast_lines(lines, fmt)
     s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns])
     joined = typed.join(s, (typed["StockID"] == s["_s_stock_id"]) & (typed["Date"] == s["_s_date"]), "inner")
-    pairs = [(a, w) for w, a in WAREHOUSE_TO_API.items() if w not in ("StockID", "Date")]
-    api_order = ["Trading_Volume", "Trading_money", "open", "max", "min", "close", "spread", "Trading_turnover"]
-    by_api = dict(pairs)
-    changed = F.filter(F.array(*[F.when(~F.col(by_api[a]).eqNullSafe(F.col(f"_s_{a}")), F.lit(a))
-                                 for a in api_order]), lambda x: x.isNotNull())
+    diffs = [F.when(~F.col(API_TO_WAREHOUSE[a]).eqNullSafe(F.col(f"_s_{a}")), F.lit(a)) for a in API_VALUE_NAMES]
+    changed = F.filter(F.array(*diffs), lambda x: x.isNotNull())
     return (joined.select("file_name", "line_no", F.col("StockID").alias("stock_id"), F.col("Date").alias("date"),
                           changed.alias("changed"))
             .where(F.size("changed") > 0))
