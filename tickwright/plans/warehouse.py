@@ -120,3 +120,15 @@ def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("file_name", "lines", F.coalesce("bad_lines", z).alias("bad_lines"),
                          F.coalesce("violations", z).alias("violations"),
                          F.col("bad_lines").isNull().alias("accepted"))
+
+
+def margin_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """(date, stock_id) pairs the margin snapshot delivers more than once, with how many distinct versions.
+
+    The snapshot load keeps every delivered row; this shows where that keeps
+    repeats (one version) or conflicting rows (several versions).
+    """
+    rows = read_table(spark, folder, "margin_short_rows")
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per = versions.groupBy("date", "stock_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+    return per.where(F.col("copies") > 1)

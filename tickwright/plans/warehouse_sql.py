@@ -84,3 +84,9 @@ SELECT f.file_name, f.lines, coalesce(b.bad_lines, 0) AS bad_lines, coalesce(b.v
        b.bad_lines IS NULL AS accepted
 FROM f LEFT JOIN b ON f.file_name = b.file_name
 """
+
+MARGIN_DUPLICATE_ROWS_SQL = """
+SELECT date, stock_id, count(*) AS copies, count(DISTINCT m) AS variants
+FROM (SELECT date, stock_id, m FROM margin_short_rows m)
+GROUP BY date, stock_id HAVING count(*) > 1
+"""
