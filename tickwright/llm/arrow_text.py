@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text looked at in one step; a longer text is a step of its own.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 1 << 20
 
 
 def byte_steps(texts: pa.Array) -> Iterator[pa.Array]:
@@ -22,6 +22,14 @@ def byte_steps(texts: pa.Array) -> Iterator[pa.Array]:
             yield texts.slice(start, end - start)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts one after another, without a copy, and where each text ends."""
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    whole = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return whole[ends[0] : ends[-1]], ends[1:] - ends[0]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space one after another, and where each text's words end."""
     words = pc.ascii_split_whitespace(texts)

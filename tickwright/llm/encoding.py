@@ -17,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLAB_BYTES = 8 << 20
+SLAB_BYTES = 3 << 20
 #: Words whose ids a worker remembers between slabs, as Arrow and numpy arrays of some 50 bytes a word.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
+#: Words given to the library in one call; its answers take far more memory than ids.
+CALL_WORDS = 1 << 14
 #: Latin letters and then punctuation (no apostrophe, which starts contractions): two plain pieces at most.
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:-@\\[-`{-~]*$"
 LETTERS_THEN_MARKS = "^([^!-@\\[-`{-~]+)([!-@\\[-`{-~]+)$"
@@ -147,7 +149,8 @@ class TextEncoder:
             if len(known) + place.null_count > KNOWN_WORDS:
                 known, ids, ends, place = known[:0], ids[:0], ends[:0], pa.nulls(len(words), pa.int32())
             new = words.filter(pc.is_null(place))
-            new_ids, new_ends = self._word_ids(new)
+            calls = [self._word_ids(new.slice(at, CALL_WORDS)) for at in range(0, len(new), CALL_WORDS)]
+            new_ids, new_ends = np.concatenate([x for x, _ in calls]), np.cumsum(np.concatenate([np.diff(x, prepend=0) for _, x in calls]))
             place = place.to_numpy(zero_copy_only=False)
             place[np.isnan(place)] = np.arange(len(known), len(known) + len(new))
             self._known = known, ids, ends = pa.concat_arrays([known, new]), np.concatenate([ids, new_ids]), np.concatenate([ends, len(ids) + new_ends])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickwright.llm.arrow_text import byte_steps, split_words
+from tickwright.llm.arrow_text import byte_steps, split_words, text_bytes
 
 NAMES = ("log_words", "capitals", "symbols", "bars", "exclamations", "digits", "same_as_last_word", "distinct_words", "log_word_bytes", "line_breaks")
 CLASSES = {"capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbols": b"#*$%&<>", "bars": b"|", "exclamations": b"!", "digits": b"0123456789", "line_breaks": b"\n"}
@@ -17,8 +17,8 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _step(texts: pa.Array) -> np.ndarray:
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends, whole = np.cumsum(sizes), np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
+    whole, ends = text_bytes(texts)
+    sizes = np.diff(ends, prepend=0)
     share = {}
     for name, members in CLASSES.items():
         table = np.zeros(256, bool)
