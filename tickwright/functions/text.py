@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Characters with the Unicode White_Space property, as a regex class.
 WHITE_SPACE_CLASS = "[\\t\\n\\u000B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-INTEGER_TEXT = "^-?[0-9]+$"
-DECIMAL_TEXT = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+TIME_AFTER_DAY = r"^( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def percent_encode(c: Column) -> Column:
@@ -46,7 +46,11 @@ def parse_double(c: Column) -> Column:
 
 
 def parse_day(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """A date when the text is a real day in ``fmt``, optionally followed by `` HH:mm:ss``; else null."""
-    day = F.try_to_date(F.substring(c, 1, 10), fmt)
-    time_ok = (F.length(c) == 10) | F.try_to_timestamp(c, F.lit(f"{fmt} HH:mm:ss")).isNotNull()
-    return F.when(c.rlike(DATE_TEXT) & time_ok, day)
+    """A date when the text is a real day in ``fmt``, optionally followed by `` HH:mm:ss``; else null.
+
+    ``fmt`` is a pattern of fixed width, such as ``dd/MM/yyyy``.
+    """
+    text = F.substring(c, 1, len(fmt))
+    day = F.try_to_date(text, fmt)
+    as_written = F.date_format(day, fmt) == text
+    return F.when(as_written & F.substring(c, len(fmt) + 1, 1 << 30).rlike(TIME_AFTER_DAY), day)

@@ -14,7 +14,7 @@ the final attempt of each request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.payload import with_price_payload
@@ -36,27 +36,17 @@ def final_attempts(responses: DataFrame, *, keep_body: bool = False, parse: bool
     ``payload`` = struct<valid, msg, bars> when ``parse``, ``_deciding``,
     ``_retried`` (distinct retryable attempts among 1..4) and ``landed``.
     """
-    resp = responses.select("request_id", "response_id", "attempt", "status", "error", "url",
-                            "fetched_at", "body")
-    deciding = F.coalesce(F.col("attempt").between(1, MAX_ATTEMPTS) & ~retryable(F.col("status")),
-                          F.lit(False))
-    resp = resp.withColumn("_deciding", deciding)
-
-    order = Window.partitionBy("request_id").orderBy(
-        F.col("_deciding").desc(),
-        F.when(F.col("_deciding"), F.col("attempt")).otherwise(-F.col("attempt")).asc(),
-        F.col("response_id").asc(),
-    )
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    retry_attempts = F.collect_set(
-        F.when(F.col("attempt").between(1, MAX_ATTEMPTS) & retryable(F.col("status")), F.col("attempt"))
-    ).over(whole)
-    final = (
-        resp.select("*", F.row_number().over(order).alias("_rn"), F.size(retry_attempts).alias("_retried"),
-                    F.size(F.collect_set("response_id").over(whole)).alias("landed"))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    in_policy = F.coalesce(F.col("attempt").between(1, MAX_ATTEMPTS), F.lit(False))
+    deciding = in_policy & ~retryable(F.col("status"))
+    # Least first: deciding attempts by number, then the highest of those that the policy counts.
+    order = F.struct(~deciding, ~in_policy, F.when(deciding, F.col("attempt")).otherwise(-F.col("attempt")), "response_id")
+    answer = F.struct("response_id", "attempt", "status", "error", "url", "fetched_at", "body", deciding.alias("_deciding"))
+    # One aggregation, so bodies cross the network once and copies of a landed row are combined.
+    final = responses.groupBy("request_id").agg(
+        F.min_by(answer, order).alias("_final"),
+        F.size(F.collect_set(F.when(in_policy & retryable(F.col("status")), F.col("attempt")))).alias("_retried"),
+        F.size(F.collect_set("response_id")).alias("landed"),
+    ).select("request_id", "_final.*", "_retried", "landed")
     # Parse after the shuffle: only final attempts, spread over the shuffle partitions,
     # each body once.
     if parse:
@@ -96,11 +86,8 @@ def resolve_fetches(requests: DataFrame, responses: DataFrame, *, keep_body: boo
     retry policy counts them; ``landed`` (distinct landed rows); and, when
     ``parse``, ``payload`` = struct<valid, msg, bars> of the final body.
     """
-    # Only attempts of these requests matter.  Copies of a landed row are dropped
-    # first with map-side combining, so a response landed many times is not a hot
-    # request in the window below.
-    mine = (responses.join(requests.select("request_id"), "request_id", "left_semi")
-            .dropDuplicates(["response_id"]))
+    # Only attempts of these requests matter; where this join shuffles, the aggregation reuses its partitions.
+    mine = responses.join(requests.select("request_id"), "request_id", "left_semi")
     return attach_finals(requests, final_attempts(mine, keep_body=keep_body, parse=parse))
 
 

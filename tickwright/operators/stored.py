@@ -72,7 +72,7 @@ def stale_symbols(stored: DataFrame, markets: DataFrame) -> DataFrame:
     behind = (F.lit(total) - F.coalesce(F.col("idx"), F.lit(0))).cast("bigint")
     routed = route_markets(per, markets, "stock_id")
     return (routed.select("stock_id", "market", "last_date", behind.alias("days_behind"))
-            .where(F.col("days_behind") > 0))
+            .where((F.col("days_behind") > 0) | F.col("last_date").isNull()))
 
 
 def market_row_counts(stored: DataFrame, markets: DataFrame) -> DataFrame:

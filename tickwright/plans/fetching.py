@@ -37,6 +37,11 @@ def verdicts_of(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_verdicts(read_table(spark, folder, "price_requests"), read_table(spark, folder, "price_responses"))
 
 
+def outcomes_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests with the outcome of their fetch; no body is parsed."""
+    return resolve_fetches(read_table(spark, folder, "price_requests"), read_table(spark, folder, "price_responses"), parse=False)
+
+
 def landed_verdicts(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, str]:
     """Resolve the requests of ``folder`` against their landed attempts, land them, and return the copy."""
     out = job_folder(spark, job)

@@ -28,12 +28,17 @@ MARKETS = ("twse", "tpex", "default")
 
 
 class PriceIngest:
-    """One run of the price ingest: lands fetches once and stores what they yield."""
+    """One run of the price ingest: lands fetches once and stores what they yield.
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, requests: DataFrame | None = None):
+    Tables and exports go to ``out``, where later runs add to them; without it each run has a folder of its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, job: str, requests: DataFrame | None = None,
+                 out: str | None = None):
         self.spark = spark
         self.out = job_folder(spark, job)
-        self.space = TableSpace(spark, f"{self.out}/tables")
+        self.lasting = out or self.out
+        self.space = TableSpace(spark, f"{self.lasting}/tables")
         reqs = requests if requests is not None else read_table(spark, folder, "price_requests")
         verdicts = fetch_verdicts(reqs, read_table(spark, folder, "price_responses"))
         self.landed = land_fetches(spark, verdicts, f"{self.out}/fetches")
@@ -47,22 +52,22 @@ class PriceIngest:
         self.space.append(REJECTS_TABLE, rejects)
 
     def append(self) -> DataFrame:
-        """Create the price table if absent and append every accepted bar; duplicates are kept."""
+        """Append every accepted bar to the price table, created if absent; returns the rows of this run."""
         self.space.create_if_absent(PRICE_TABLE, API_SCHEMA)
-        self.space.append(PRICE_TABLE, self.bars().select(*API_NAMES))
+        bars = self.bars().select(*API_NAMES)
+        self.space.append(PRICE_TABLE, bars)
         self.store_rejects()
-        return self.space.read(PRICE_TABLE)
+        return bars
 
     def export_latest(self) -> str:
         """One CSV per requested symbol with the bars of its last accepted response, in array order."""
-        path = f"{self.out}/export"
+        path = f"{self.lasting}/export"
         export_latest_responses(self.landed, path)
         return path
 
     def upsert(self, target: DataFrame) -> DataFrame:
         """Seed the keyed table from ``target`` if it is new, then upsert the latest incoming bar per key."""
-        if self.space.create_if_absent(KEYED_PRICE_TABLE, API_SCHEMA, partition_by=["date"]):
-            self.space.write_balanced(KEYED_PRICE_TABLE, target, "date", "stock_id")
+        self.space.create_filled(KEYED_PRICE_TABLE, target.select(*API_NAMES), API_SCHEMA, partition_by=["date"])
         winners = latest_bars(self.bars()).select(*API_NAMES)
         self.space.upsert(KEYED_PRICE_TABLE, winners, API_KEY, "date", f"{self.out}/staging")
         self.store_rejects()
@@ -82,9 +87,9 @@ def export_latest_responses(landed: DataFrame, path: str) -> None:
     export_by_key(bars, last, "data_id", ["pos"], API_NAMES, path)
 
 
-def ingest_prices_append(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_prices_append(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append every accepted bar to the price table and export one CSV per requested symbol."""
-    run = PriceIngest(spark, folder, "ingest_prices_append")
+    run = PriceIngest(spark, folder, "ingest_prices_append", out=out)
     appended = run.append()
     run.export_latest()
     return appended
@@ -107,15 +112,15 @@ def ingest_all_markets(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def ingest_prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_prices_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the latest fetched bar per (stock_id, date) into the keyed price table."""
-    run = PriceIngest(spark, folder, "ingest_prices_upsert")
+    run = PriceIngest(spark, folder, "ingest_prices_upsert", out=out)
     return run.upsert(read_table(spark, folder, "stored_prices"))
 
 
-def export_prices(spark: SparkSession, folder: str) -> DataFrame:
+def export_prices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write one CSV per requested symbol and read the files back with line numbers."""
-    run = PriceIngest(spark, folder, "export_prices")
+    run = PriceIngest(spark, folder, "export_prices", out=out)
     return read_export(spark, run.export_latest(), API_SCHEMA, "data_id")
 
 

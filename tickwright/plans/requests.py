@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators import requests as R
-from tickwright.plans.fetching import verdicts_of
+from tickwright.plans.fetching import outcomes_of, verdicts_of
 from tickwright.sources.tables import read_table
 from tickwright.storage import job_folder
 
@@ -78,7 +78,7 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct symbol windows to request again: no answer came, and no copy of the window was answered."""
-    landed = verdicts_of(spark, folder)
+    landed = outcomes_of(spark, folder)
     unanswered = F.col("outcome") != "answered"
     grouped = landed.groupBy(*R.REQUEST_KEY).agg(
         F.count(F.when(unanswered, F.lit(1))).alias("requests"),
@@ -105,7 +105,7 @@ def fetch_wait_report(spark: SparkSession, folder: str) -> DataFrame:
     The wait runs from ``requested_at`` to the deciding attempt's ``fetched_at``,
     in whole milliseconds; a slow market shows up as a long tail.
     """
-    routed = R.route_markets(verdicts_of(spark, folder), read_table(spark, folder, "symbol_markets"))
+    routed = R.route_markets(outcomes_of(spark, folder), read_table(spark, folder, "symbol_markets"))
     answered = F.col("outcome") == "answered"
     wait_ms = F.floor((F.unix_micros("fetched_at") - F.unix_micros("requested_at")) / 1000).cast("bigint")
     return routed.groupBy("market").agg(

@@ -11,17 +11,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem, FileType
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.operators.merge import upsert_merge
-from tickwright.storage import write_tasks
-
-# Distinct partition values an upsert may touch in one batch; a day table
-# gains one partition per trading day, so this bounds centuries of days.
-MAX_TOUCHED_PARTITIONS = 100_000
+from tickwright.storage import as_uri, write_tasks
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -84,6 +81,21 @@ class TableSpace:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         return False
 
+    def create_filled(self, table: str, rows: DataFrame, schema: T.StructType, partition_by: Sequence[str] = ()) -> bool:
+        """Create ``table`` holding ``rows`` unless it exists; True when it was created.
+
+        The files are complete before the table is published.  A fill that was stopped has left no success
+        marker, so the next call fills again.
+        """
+        if self.exists(table):
+            return False
+        system, root = FileSystem.from_uri(as_uri(f"{self.folder}/{table}/_SUCCESS"))
+        if system.get_file_info(root).type != FileType.NotFound:
+            return self.create_if_absent(table, schema, partition_by)
+        balanced = rows.repartitionByRange(write_tasks(self.spark), *partition_by, rows.columns[0]) if partition_by else rows
+        self.replace(table, balanced, schema, partition_by)
+        return True
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, keeping duplicates; columns are matched by name."""
         cols = self.read(table).columns
@@ -119,25 +131,18 @@ class TableSpace:
         balanced = df.select(*cols).repartitionByRange(write_tasks(self.spark), partition, *within)
         balanced.write.insertInto(self.full(table))
 
-    def overwrite_partitions(self, table: str, df: DataFrame, touched: Sequence | None = None) -> None:
+    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``; every other partition keeps its files.
 
         The rows are written through the table's folder with dynamic partition
-        overwrite (a per-write option).  The written partitions are then
-        registered in the catalog: ``touched`` lists their values when the
-        table has one partition column, else every partition folder is recovered.
+        overwrite (a per-write option); new partition folders are then registered in the catalog.
         """
         cols = self.read(table).columns
         parts = self.partition_columns(table)
         balanced = df.select(*cols).repartitionByRange(write_tasks(self.spark), *parts, *cols[:1])
         (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.location(table)))
-        if touched is not None and len(parts) == 1:
-            specs = " ".join(f"PARTITION (`{parts[0]}` = '{v}')" for v in touched)
-            if specs:
-                self.spark.sql(f"ALTER TABLE {self.full(table)} ADD IF NOT EXISTS {specs}")
-        else:
-            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         self.spark.sql(f"REFRESH TABLE {self.full(table)}")
 
     def upsert(self, table: str, incoming: DataFrame, keys: Sequence[str], partition: str,
@@ -157,15 +162,10 @@ class TableSpace:
             any_null = any_null | F.col(k).isNull()
         if incoming.where(any_null).limit(1).count():
             raise RequiredColumnError(f"null key column among {list(keys)} in upsert batch")
-        touched = [r[0] for r in incoming.select(partition).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-        if not touched:
-            return
-        if len(touched) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError("upsert batch touches too many partitions")
-        current = self.read(table).where(F.col(partition).isin(touched))
+        current = self.read(table).join(incoming.select(partition).distinct(), partition, "left_semi")
         merged = upsert_merge(current, incoming, keys)
         merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        self.overwrite_partitions(table, self.spark.read.parquet(f"{staging}/merged"), touched)
+        self.overwrite_partitions(table, self.spark.read.parquet(f"{staging}/merged"))
 
 
 class UnboundedReadError(ValueError):

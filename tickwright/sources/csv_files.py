@@ -21,6 +21,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "enforceSchema": "false",   # a header that names other columns fails the read
     "encoding": "UTF-8",
 }
 WRITE_OPTIONS = {

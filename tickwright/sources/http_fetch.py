@@ -12,6 +12,7 @@ it: every action on the lazy plan would fetch again.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -36,7 +37,7 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple:
             return resp.status, resp.read().decode("utf-8", "replace"), None
     except urllib.error.HTTPError as e:
         return e.code, e.read().decode("utf-8", "replace"), None
-    except (urllib.error.URLError, TimeoutError, OSError) as e:
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, OSError) as e:
         reason = getattr(e, "reason", e)
         return None, None, "read timeout" if isinstance(reason, TimeoutError) else str(reason)
 

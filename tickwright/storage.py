@@ -39,3 +39,12 @@ def write_tasks(spark: SparkSession) -> int:
     turn; on a cluster the setting is sized for the data.
     """
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def as_uri(path: str) -> str:
+    """A path as the URI that file system libraries outside Spark expect."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" not in path:
+        return "file://" + path
+    return path

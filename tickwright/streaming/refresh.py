@@ -28,7 +28,7 @@ from tickwright.operators.attempts import accepted_bars, attach_finals, final_at
 from tickwright.operators.merge import latest_per_key
 from tickwright.plans.fetching import REJECT_COLUMNS, fetch_verdicts
 from tickwright.schemas import API_KEY, API_NAMES, API_SCHEMA
-from tickwright.sinks.tables import MAX_TOUCHED_PARTITIONS, TableSpace
+from tickwright.sinks.tables import TableSpace
 
 BAR_VERSION = ["_v_fetched_at", "_v_request_id", "_v_pos"]
 SEQ_VERSION = ["_v_seq"]
@@ -56,9 +56,7 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch_id`` of ``path``, replacing a replayed batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def versioned_upsert(space: TableSpace, table: str, incoming: DataFrame, keys: list[str], partition: str,
@@ -70,15 +68,10 @@ def versioned_upsert(space: TableSpace, table: str, incoming: DataFrame, keys: l
     """
     latest_per_key(incoming, keys, version).write.mode("overwrite").parquet(f"{staging}/incoming")
     incoming = space.spark.read.parquet(f"{staging}/incoming")
-    touched = [r[0] for r in incoming.select(partition).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if not touched:
-        return
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("batch touches too many partitions")
-    current = space.read(table).where(F.col(partition).isin(touched))
+    current = space.read(table).join(incoming.select(partition).distinct(), partition, "left_semi")
     merged = latest_per_key(current.unionByName(incoming.select(*current.columns)), keys, version)
     merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    space.overwrite_partitions(table, space.spark.read.parquet(f"{staging}/merged"), touched)
+    space.overwrite_partitions(table, space.spark.read.parquet(f"{staging}/merged"))
 
 
 class PriceRequestStream:
@@ -96,7 +89,7 @@ class PriceRequestStream:
     def _landed(self, batch: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.out}/fetches"
         write_batch_partition(fetch_verdicts(batch, self.responses), path, batch_id)
-        return self.spark.read.parquet(path).where(F.col("batch_id") == batch_id)
+        return self.spark.read.parquet(f"{path}/batch_id={batch_id}")
 
     def _rejects(self, landed: DataFrame, batch_id: int) -> None:
         rejects = landed.where(~F.col("accepted")).select(*REJECT_COLUMNS)
@@ -111,9 +104,8 @@ class PriceRequestStream:
         schema = T.StructType(list(API_SCHEMA.fields) + [
             T.StructField("_v_fetched_at", T.TimestampType()), T.StructField("_v_request_id", T.LongType()),
             T.StructField("_v_pos", T.IntegerType())])
-        if self.space.create_if_absent("keyed_prices", schema, partition_by=["date"]):
-            seed = stored.select(*API_NAMES, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[10:]])
-            self.space.write_balanced("keyed_prices", seed, "date", "stock_id")
+        seed = stored.select(*API_NAMES, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[10:]])
+        self.space.create_filled("keyed_prices", seed, schema, partition_by=["date"])
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
         landed = self._landed(batch, batch_id)
