@@ -89,3 +89,19 @@ def test_listed_symbols_are_stale_where_nothing_is_stored(spark):
     markets = spark.createDataFrame([("twse", "0066")], "market string, stock_id string")
     got = stale_symbols(spark.createDataFrame([], API_SCHEMA), markets).collect()
     assert [(r.stock_id, r.last_date, r.days_behind) for r in got] == [("0066", None, 0)]
+
+
+def test_rejects_by_market_add_up(spark, data_dir):
+    from tickwright.plans.fetching import verdicts_of
+    from tickwright.plans.requests import rejects_by_market
+
+    folder = f"{data_dir}/sf0.001"
+    markets = {r.stock_id: r.market for r in read_table(spark, folder, "symbol_markets").collect()}
+    rejected, total = {}, {}
+    for r in verdicts_of(spark, folder).select("data_id", "reason").collect():
+        market = markets.get(r.data_id, "default")
+        total[market] = total.get(market, 0) + 1
+        if r.reason:
+            rejected[market, r.reason] = rejected.get((market, r.reason), 0) + 1
+    got = {(r.market, r.reason): (r.rejected, r.requests) for r in rejects_by_market(spark, folder).collect()}
+    assert got == {k: (n, total[k[0]]) for k, n in rejected.items()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.operators import requests as R
@@ -76,6 +76,15 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
             .select("reason", F.col("status").cast("int").alias("status"), "requests", "symbols"))
 
 
+def rejects_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected requests per market and reason beside all requests of the market, to spot a failing worker."""
+    routed = R.route_markets(verdicts_of(spark, folder), read_table(spark, folder, "symbol_markets"))
+    counted = routed.groupBy("market", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    # Ordered and summed per market only after counting: a handful of rows.
+    in_market = F.sum("rejected").over(Window.partitionBy("market"))
+    return counted.withColumn("requests", in_market).where(F.col("reason").isNotNull())
+
+
 def price_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct symbol windows to request again: no answer came, and no copy of the window was answered."""
     landed = outcomes_of(spark, folder)
