@@ -110,3 +110,13 @@ def test_replace_drops_old_columns(spark, scratch):
     space.replace("snap", spark.createDataFrame([("b",)], "z string"))
     assert space.read("snap").columns == ["z"] and space.read("snap").count() == 1
     assert os.path.isdir(space.location("snap").replace("file:", ""))
+
+
+def test_replacement_may_read_the_old_table_and_fail_without_loss(spark, scratch):
+    space = TableSpace(spark, f"{scratch}/replaced")
+    space.replace("t", spark.range(4))
+    space.replace("t", space.read("t").where("id > 0"))
+    assert space.read("t").count() == 3
+    with pytest.raises(Exception, match="stopped on purpose"):
+        space.replace("t", spark.range(4).selectExpr("if(id = 3, raise_error('stopped on purpose'), id) AS id"))
+    assert space.read("t").count() == 3

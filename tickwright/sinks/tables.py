@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.operators.merge import upsert_merge
-from tickwright.storage import as_uri, write_tasks
+from tickwright.storage import as_uri, job_folder, write_tasks
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -106,11 +106,17 @@ class TableSpace:
         """Drop ``table`` and recreate it from ``schema`` (default: the rows' own schema) holding ``df``.
 
         The new files overwrite the table's folder, so nothing of the old
-        table -- rows or columns -- survives.
+        table -- rows or columns -- survives.  The rows of an existing table are
+        computed and stored elsewhere first: they may be derived from the old
+        table, and a failure in computing them leaves it as it was.
         """
         schema = schema or df.schema
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full(table)}")
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        staged = f"{job_folder(self.spark, 'replacement')}/rows" if self.exists(table) else None
+        if staged:
+            rows.write.parquet(staged)
+            rows = self.spark.read.schema(rows.schema).parquet(staged)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full(table)}")
         writer = rows.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -120,6 +126,9 @@ class TableSpace:
                        f"LOCATION '{self.folder}/{table}'")
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        if staged:
+            system, path = FileSystem.from_uri(as_uri(staged))
+            system.delete_dir(path)
 
     def write_balanced(self, table: str, df: DataFrame, partition: str, *within: str) -> None:
         """Append to a partitioned table with tasks balanced by a range over (partition, *within).
