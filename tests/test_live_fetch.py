@@ -3,6 +3,7 @@
 import time
 
 from tickwright.operators.attempts import resolve_fetches, with_verdict
+from tickwright.plans.live import live_price_fetch
 from tickwright.sources.http_fetch import fetch_attempts, land_attempts
 
 
@@ -40,3 +41,15 @@ def test_retries_and_landing(spark, scratch):
     assert (per[1].outcome, per[1].attempts, per[1].accepted) == ("answered", 3, True)
     assert (per[2].outcome, per[2].attempts, per[2].msg) == ("exhausted", 4, "read timeout")
     assert (per[3].outcome, per[3].attempts) == ("answered", 1)
+
+
+def test_requests_that_cannot_be_served_are_not_sent(spark, scratch):
+    def scripted(url, headers, timeout):   # a made-up answer to every request
+        return 200, '{"msg": "success", "data": []}', None
+
+    days = "date'2024-01-01', date'2024-01-02', timestamp'2024-01-03'"
+    spark.sql(f"""SELECT * FROM VALUES (1L, 'DailyStockPrice', 'A', {days}), (2L, 'DailyStockPrice', NULL, {days}),
+        (3L, 'DailyStockPrice', ' A', {days}), (4L, 'DailyStockPrice', 'A', date'2024-02-01', date'2024-01-02', timestamp'2024-01-03')
+        AS t(request_id, dataset, data_id, start_date, end_date, requested_at)""").write.parquet(f"{scratch}/price_requests.parquet")
+    landed = live_price_fetch(spark, scratch, transport=scripted, tasks=2).collect()
+    assert [(r.request_id, r.attempt, r.status) for r in landed] == [(1, 1, 200)]

@@ -1,10 +1,10 @@
-"""Live fetch of the price API for every request, landing raw responses in the replay layout."""
+"""Live fetch of the price API, landing raw responses in the replay layout."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators.requests import request_url
+from tickwright.operators.requests import request_problems, request_url
 from tickwright.sources.http_fetch import Transport, fetch_attempts, land_attempts, urllib_transport
 from tickwright.sources.tables import read_table
 from tickwright.storage import job_folder
@@ -13,8 +13,12 @@ from tickwright.storage import job_folder
 def live_price_fetch(spark: SparkSession, folder: str, transport: Transport = urllib_transport,
                      tasks: int = 8, timeout: float = 30.0, min_interval: float = 0.0,
                      retry_wait: float = 5.0) -> DataFrame:
-    """Fetch every price request from the remote API in parallel and land one row per attempt."""
-    reqs = read_table(spark, folder, "price_requests").withColumn("url", request_url())
-    attempts = fetch_attempts(reqs, transport=transport, timeout=timeout, tasks=tasks, pace_key="data_id",
-                              min_interval=min_interval, retry_wait=retry_wait)
+    """Fetch every price request that can be served as written and land one row per attempt.
+
+    Requests run in parallel.  With ``min_interval`` those of one symbol share a task, which paces them.
+    """
+    asked = read_table(spark, folder, "price_requests")
+    reqs = asked.join(request_problems(asked), "request_id", "left_anti").withColumn("url", request_url())
+    attempts = fetch_attempts(reqs, transport=transport, timeout=timeout, tasks=tasks,
+                              pace_key="data_id" if min_interval else None, min_interval=min_interval, retry_wait=retry_wait)
     return land_attempts(attempts, reqs, f"{job_folder(spark, 'live_price_fetch')}/responses")
