@@ -10,6 +10,7 @@ SQL_MODULES = {
     "tickwright.plans.fetching": "tickwright.plans.fetching_sql",
     "tickwright.plans.requests": "tickwright.plans.requests_sql",
     "tickwright.plans.reports": "tickwright.plans.reports_sql",
+    "tickwright.plans.history": "tickwright.plans.history_sql",
     "tickwright.plans.ingest": "tickwright.plans.ingest_sql",
     "tickwright.plans.warehouse": "tickwright.plans.warehouse_sql",
     "tickwright.plans.files": "tickwright.plans.files_sql",
@@ -46,7 +47,8 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 ODD = [p for p in ALL if p.id.split(".")[1] in {"status_split", "payload_unnest", "latest_per_key", "api_scan",
                                                  "ingest_prices_upsert", "required_check", "price_reconcile",
-                                                 "ingest_catalogue", "request_validation", "late_update_report"}]
+                                                 "ingest_catalogue", "request_validation", "late_update_report",
+                                                 "fill_price_gaps", "price_revision_history", "instructor_sales"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD)

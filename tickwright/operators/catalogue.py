@@ -11,10 +11,13 @@ hot task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.once import with_once
+from tickwright.operators.merge import latest_per_key
 
 LINK_PREFIX = "https://courses.example/courses/"
 PRODUCTS_PATH = "$.data.courseData.products"
@@ -79,26 +82,26 @@ def page_plan(probe: DataFrame) -> DataFrame:
 
 
 def page_results(pages: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each expected page with its latest landed row: fetch_id, status, ok, n_products, products.
+    """Each expected page with its latest landed row: fetch_id, fetched_at, status, ok, n_products, products.
 
     ``products`` is the page's product array (VARIANT elements) when ok.
     """
     landed = pages.where(F.col("page").isNotNull()).groupBy("category", "page").agg(
-        F.max_by(F.struct("fetch_id", "status", "body"), F.struct("fetched_at", "fetch_id")).alias("l"))
+        F.max_by(F.struct("fetch_id", "status", "body", "fetched_at"), F.struct("fetched_at", "fetch_id")).alias("l"))
     joined = plan.join(landed, ["category", "page"], "left")
     parsed = with_once(joined, _products=F.try_variant_get(F.try_parse_json(F.col("l.body")), PRODUCTS_PATH,
                                                            "array<variant>"))
     products = F.col("_products")
     ok = F.coalesce((F.col("l.status") == 200) & products.isNotNull(), F.lit(False))
     return parsed.select(
-        "category", "page", "url", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"),
-        ok.alias("ok"), F.when(ok, F.size(products)).alias("n_products"), F.when(ok, products).alias("products"))
+        "category", "page", "url", F.col("l.fetch_id").alias("fetch_id"), F.col("l.fetched_at").alias("fetched_at"),
+        F.col("l.status").alias("status"), ok.alias("ok"), F.when(ok, F.size(products)).alias("n_products"), F.when(ok, products).alias("products"))
 
 
-def products(results: DataFrame, link_prefix: str = LINK_PREFIX) -> DataFrame:
-    """One row per product of every good page: category, page, position and the 18 product columns."""
+def products(results: DataFrame, link_prefix: str = LINK_PREFIX, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per product of every good page: page, position, the page's columns ``keep`` and the 18 product columns."""
     rows = results.where(F.col("ok")).select(
-        "category", "page", F.posexplode("products").alias("position", "p"))
+        "category", "page", *keep, F.posexplode("products").alias("position", "p"))
     cols = []
     for name, path, typ in PRODUCT_COLUMNS:
         if name == "category":
@@ -109,4 +112,18 @@ def products(results: DataFrame, link_prefix: str = LINK_PREFIX) -> DataFrame:
             cols.append(F.try_variant_get(F.col("p"), path, typ).alias(name))
     with_id = rows.withColumn("id", F.try_variant_get(F.col("p"), "$._id", "string"))
     return with_id.select("page", F.col("position").cast("int").alias("position"),
-                          *cols)
+                          *keep, *cols)
+
+
+def sales_by_owner(results: DataFrame) -> DataFrame:
+    """Courses, tickets sold and their value at list price per owner.
+
+    A course listed several times, in any category, counts once, as last listed; one without an id is its own.
+    """
+    order = ["fetched_at", "fetch_id", "position"]
+    listed = products(results, keep=order[:2]).select("id", *order, "owner_name", "price", "sold_num")
+    courses = latest_per_key(listed.where(F.col("id").isNotNull()), ["id"], order).union(listed.where(F.col("id").isNull()))
+    tickets = F.coalesce("sold_num", F.lit(0).cast("bigint"))
+    return courses.groupBy("owner_name").agg(
+        F.count(F.lit(1)).alias("courses"), F.sum(tickets).alias("tickets"),
+        F.sum(F.coalesce("price", F.lit(0.0)) * tickets).alias("list_value"))

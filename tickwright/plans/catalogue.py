@@ -91,3 +91,8 @@ def catalogue_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Expected catalogue pages that failed or never landed, to fetch again."""
     return (_results(spark, folder).where(~F.col("ok"))
             .select("category", "page", "url", F.col("status").alias("last_status")))
+
+
+def instructor_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Which instructors sell most: courses, tickets sold and their value at list price."""
+    return C.sales_by_owner(_results(spark, folder))

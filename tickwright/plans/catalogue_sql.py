@@ -22,7 +22,7 @@ plan AS (
   SELECT category, CAST(p.page AS INTEGER) AS page, url || '&page=' || CAST(p.page AS VARCHAR) AS url
   FROM counted, LATERAL (SELECT unnest(range(1, n_pages + 1)) AS page) p WHERE n_pages >= 1),
 landed AS (
-  SELECT category, page, fetch_id, status, body FROM catalogue_pages WHERE page IS NOT NULL
+  SELECT category, page, fetch_id, status, body, fetched_at FROM catalogue_pages WHERE page IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY category, page ORDER BY fetched_at DESC, fetch_id DESC) = 1),
 results AS (
   SELECT p.category, p.page, p.url, l.fetch_id, l.status,
@@ -82,3 +82,12 @@ FROM flat WHERE id IS NOT NULL GROUP BY category, id HAVING count(*) > 1
 CATALOGUE_REFETCH_PLAN_SQL = CATALOGUE_BASE + """
 SELECT category, page, url, status AS last_status FROM results WHERE NOT ok
 """
+
+INSTRUCTOR_SALES_SQL = CATALOGUE_BASE + """,
+listed AS (
+  SELECT f.*, row_number() OVER (PARTITION BY f.id ORDER BY l.fetched_at DESC, l.fetch_id DESC, f.position DESC) AS n
+  FROM flat f JOIN landed l ON f.category = l.category AND f.page = l.page)
+SELECT owner_name, count(*) AS courses, CAST(sum(coalesce(sold_num, 0)) AS BIGINT) AS tickets,
+       sum(coalesce(price, 0) * coalesce(sold_num, 0)) AS list_value
+FROM listed WHERE id IS NULL OR n = 1 GROUP BY owner_name
+"""
