@@ -1,5 +1,6 @@
 """CSV and JSON round trips, per-key export, bounded reads and table creation."""
 
+import datetime as dt
 import glob
 import os
 
@@ -120,3 +121,11 @@ def test_replacement_may_read_the_old_table_and_fail_without_loss(spark, scratch
     with pytest.raises(Exception, match="stopped on purpose"):
         space.replace("t", spark.range(4).selectExpr("if(id = 3, raise_error('stopped on purpose'), id) AS id"))
     assert space.read("t").count() == 3
+
+
+def test_a_table_may_demand_bounds_on_every_read(spark, scratch):
+    space = TableSpace(spark, f"{scratch}/bounded")
+    space.create_if_absent("w", WAREHOUSE_SCHEMA, partition_by=["Date"], must_bound=True)
+    with pytest.raises(UnboundedReadError):
+        space.read("w")
+    assert space.read("w", start=dt.date(2024, 5, 1)).count() == 0

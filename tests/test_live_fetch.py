@@ -1,9 +1,10 @@
 """Live fetch: timeouts, bounded retries and pacing, with a scripted transport in place of the network."""
 
+import json
 import time
 
 from tickwright.operators.attempts import resolve_fetches, with_verdict
-from tickwright.plans.live import live_price_fetch
+from tickwright.plans.live import fetch_catalogue, live_price_fetch, web_caller
 from tickwright.sources.http_fetch import fetch_attempts, land_attempts
 
 
@@ -53,3 +54,23 @@ def test_requests_that_cannot_be_served_are_not_sent(spark, scratch):
         AS t(request_id, dataset, data_id, start_date, end_date, requested_at)""").write.parquet(f"{scratch}/price_requests.parquet")
     landed = live_price_fetch(spark, scratch, transport=scripted, tasks=2).collect()
     assert [(r.request_id, r.attempt, r.status) for r in landed] == [(1, 1, 200)]
+
+
+def test_catalogue_pages_are_paced_and_a_failed_page_stops_nothing(spark, scratch):
+    def scripted(url, headers, timeout):   # made-up answers: three pages a category, of which the second fails
+        import time
+        assert headers == {"User-Agent": "shop-reader"} and timeout == 7.0
+        if url.endswith("&page=2"):
+            return None, None, "read timeout"
+        return 200, f'{{"_metadata": {{"limit": 10, "count": 21}}, "at": {time.monotonic()}}}', None
+
+    categories = spark.createDataFrame([("art",), ("code",)], "category string")
+    call = web_caller(scripted, {"User-Agent": "shop-reader"}, timeout=7.0, min_interval=0.3, tasks=2)
+    landed = fetch_catalogue(categories, call, f"{scratch}/catalogue")
+    got = {(r.category, r.page): r for r in landed.collect()}
+    assert got.keys() == {(c, p) for c in ("art", "code") for p in (None, 1, 2, 3)}
+    assert {k: r.status for k, r in got.items() if r.status != 200} == {("art", 2): None, ("code", 2): None}
+    assert landed.collect() == landed.collect()   # landed once: reading again fetches nothing
+    for c in ("art", "code"):
+        at = [json.loads(got[c, p].body)["at"] for p in (1, 3)]
+        assert abs(at[1] - at[0]) >= 0.3

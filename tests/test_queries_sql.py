@@ -13,6 +13,7 @@ SQL_MODULES = {
     "tickwright.plans.history": "tickwright.plans.history_sql",
     "tickwright.plans.ingest": "tickwright.plans.ingest_sql",
     "tickwright.plans.warehouse": "tickwright.plans.warehouse_sql",
+    "tickwright.plans.live": "tickwright.plans.live_sql",
     "tickwright.plans.files": "tickwright.plans.files_sql",
     "tickwright.plans.catalogue": "tickwright.plans.catalogue_sql",
     "tickwright.streaming.jobs": "tickwright.streaming.jobs_sql",

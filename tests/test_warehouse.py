@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tickwright.plans.warehouse import RefusedLoadError, WAREHOUSE_TABLE, load_warehouse_lines
+from tickwright.plans.warehouse import ALL_DAYS, RefusedLoadError, WAREHOUSE_TABLE, load_warehouse_lines
 from tickwright.sinks.tables import TableSpace
 
 COLS = ("file_name string, line_no long, StockID string, TradeVolume string, Transaction string, "
@@ -23,7 +23,7 @@ def test_one_bad_line_refuses_its_whole_file(spark, scratch):
     report = load_warehouse_lines(space, lines, f"{scratch}/refused")
     assert [(r.file_name, r.line_no, r.column_name, r.problem) for r in report.collect()] == [
         ("bad.csv", 3, "Date", "bad_value")]
-    table = space.read(WAREHOUSE_TABLE)
+    table = space.read(WAREHOUSE_TABLE, *ALL_DAYS)
     got = sorted((r.StockID, str(r.Date), r.TradeVolume, r.Close) for r in table.collect())
     assert got == [("0066", "2024-05-02", 100, 40.2), ("0066", "2024-05-02", 100, 40.2),
                    ("0066", "2024-05-03", 100, 40.2)]
@@ -36,4 +36,4 @@ def test_strict_load_raises_after_reporting(spark, scratch):
     with pytest.raises(RefusedLoadError):
         load_warehouse_lines(space, lines, f"{scratch}/refused", strict=True)
     assert spark.read.parquet(f"{scratch}/refused").where(F.col("column_name") == "TradeVolume").count() == 1
-    assert space.read(WAREHOUSE_TABLE).count() == 0
+    assert space.read(WAREHOUSE_TABLE, *ALL_DAYS).count() == 0

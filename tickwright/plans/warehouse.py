@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import bulk as B
 from tickwright.schemas import WAREHOUSE_NAMES, WAREHOUSE_SCHEMA
-from tickwright.sinks.tables import TableSpace, bounded_scan
+from tickwright.sinks.tables import TableSpace
 from tickwright.sources.tables import read_table
 from tickwright.storage import job_folder
 
@@ -20,6 +20,8 @@ MARGIN_TABLE = "margin_purchase_short_sale"
 # Inclusive day range of the bounded warehouse read.
 SCAN_START = dt.date(2024, 5, 1)
 SCAN_END = dt.date(2024, 5, 31)
+# Bounds of a read that wants every day of the warehouse table.
+ALL_DAYS = ("0001-01-01", "9999-12-31")
 
 
 class RefusedLoadError(RuntimeError):
@@ -64,7 +66,7 @@ def load_warehouse_lines(space: TableSpace, lines: DataFrame, report_path: str,
     violations to ``report_path`` and returned; accepted lines are appended
     in one write.  With ``strict`` any refusal raises after the report is written.
     """
-    space.create_if_absent(table, WAREHOUSE_SCHEMA, partition_by=["Date"])
+    space.create_if_absent(table, WAREHOUSE_SCHEMA, partition_by=["Date"], must_bound=True)
     bad = B.violations(lines, DATE_FORMAT, text_may_be_empty=True)
     bad.write.mode("overwrite").parquet(report_path)
     report = space.spark.read.parquet(report_path)
@@ -86,20 +88,20 @@ def _loaded_warehouse(spark: SparkSession, folder: str, job: str) -> TableSpace:
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load each bulk file all-or-nothing into the day-partitioned warehouse table; return the table."""
     space = _loaded_warehouse(spark, folder, "load_warehouse")
-    return space.read(WAREHOUSE_TABLE)
+    return space.read(WAREHOUSE_TABLE, *ALL_DAYS)
 
 
 def partition_filter_scan(spark: SparkSession, folder: str, start: dt.date = SCAN_START,
                           end: dt.date = SCAN_END) -> DataFrame:
     """Read the loaded warehouse table within mandatory day bounds (partition-pruned)."""
     space = _loaded_warehouse(spark, folder, "partition_filter_scan")
-    return bounded_scan(space.read(WAREHOUSE_TABLE), "Date", start, end)
+    return space.read(WAREHOUSE_TABLE, start, end)
 
 
 def warehouse_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and symbols per day partition of the loaded warehouse table."""
     space = _loaded_warehouse(spark, folder, "warehouse_day_counts")
-    return space.read(WAREHOUSE_TABLE).groupBy("Date").agg(
+    return space.read(WAREHOUSE_TABLE, *ALL_DAYS).groupBy("Date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("StockID").alias("symbols"))
 
 

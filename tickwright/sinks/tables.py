@@ -8,6 +8,7 @@ touches and leaves every other partition's files alone.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Sequence
 
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 from tickwright.operators.merge import upsert_merge
 from tickwright.storage import as_uri, job_folder, write_tasks
 
+# Table property of tables whose reads must bound the partition day.
+MUST_BOUND = "tickwright.must_bound"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -55,13 +59,23 @@ class TableSpace:
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.name)]
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.full(table))
+    def read(self, table: str, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+        """The rows of ``table``; with bounds, those whose partition day is in [start, end].
+
+        A table created with ``must_bound`` refuses a read without a bound.
+        """
+        rows = self.spark.table(self.full(table))
+        bound = [r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.full(table)}").collect() if r.key == MUST_BOUND]
+        if not bound and start is None and end is None:
+            return rows
+        return bounded_scan(rows, self.partition_columns(table)[0], start, end)
 
     def create_if_absent(self, table: str, schema: T.StructType,
-                         partition_by: Sequence[str] = ()) -> bool:
+                         partition_by: Sequence[str] = (), must_bound: bool = False) -> bool:
         """Create ``table`` from ``schema`` unless it exists; True when it was created empty.
 
+        With ``must_bound`` every later read must bound the partition day.
+
         When the catalog has lost the table but its files remain (a job
         resumed in a new session), the files are attached again, partitions
         included, and False is returned.  Other errors propagate.
@@ -69,7 +83,8 @@ class TableSpace:
         if self.exists(table):
             return False
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        ddl = f"CREATE TABLE IF NOT EXISTS {self.full(table)} ({_ddl(schema)}) USING parquet{parts}"
+        marked = f" TBLPROPERTIES ('{MUST_BOUND}' = 'true')" if must_bound else ""
+        ddl = f"CREATE TABLE IF NOT EXISTS {self.full(table)} ({_ddl(schema)}) USING parquet{parts}{marked}"
         try:
             self.spark.sql(ddl)
             return True
@@ -98,7 +113,7 @@ class TableSpace:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, keeping duplicates; columns are matched by name."""
-        cols = self.read(table).columns
+        cols = self.spark.table(self.full(table)).columns
         df.select(*cols).write.insertInto(self.full(table))
 
     def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None,
@@ -136,7 +151,7 @@ class TableSpace:
         A range split keeps each task's share of a large day bounded and
         writes few files per partition folder.
         """
-        cols = self.read(table).columns
+        cols = self.spark.table(self.full(table)).columns
         balanced = df.select(*cols).repartitionByRange(write_tasks(self.spark), partition, *within)
         balanced.write.insertInto(self.full(table))
 
@@ -146,7 +161,7 @@ class TableSpace:
         The rows are written through the table's folder with dynamic partition
         overwrite (a per-write option); new partition folders are then registered in the catalog.
         """
-        cols = self.read(table).columns
+        cols = self.spark.table(self.full(table)).columns
         parts = self.partition_columns(table)
         balanced = df.select(*cols).repartitionByRange(write_tasks(self.spark), *parts, *cols[:1])
         (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -171,7 +186,7 @@ class TableSpace:
             any_null = any_null | F.col(k).isNull()
         if incoming.where(any_null).limit(1).count():
             raise RequiredColumnError(f"null key column among {list(keys)} in upsert batch")
-        current = self.read(table).join(incoming.select(partition).distinct(), partition, "left_semi")
+        current = self.spark.table(self.full(table)).join(incoming.select(partition).distinct(), partition, "left_semi")
         merged = upsert_merge(current, incoming, keys)
         merged.write.mode("overwrite").parquet(f"{staging}/merged")
         self.overwrite_partitions(table, self.spark.read.parquet(f"{staging}/merged"))
