@@ -39,6 +39,17 @@ def test_ids_equal_the_librarys(name, slab, monkeypatch):
     assert coder.lengths(pa.array(texts)).tolist() == [len(x) for x in want]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_empty_texts_before_long_ones_keep_their_place(name, monkeypatch):
+    monkeypatch.setattr(encoding, "SLAB_BYTES", 200)
+    long = "some plain words, and more! " * 40
+    texts = ["", None, long, "", long, None]
+    coder = encoding.encoder(encoding.tokenizer_path(name))
+    want = coder.encode_batch([t or "" for t in texts])
+    assert [x.tolist() for x in coder.documents(pa.array(texts))] == [list(x) for x in want]
+    assert coder.lengths(pa.array(texts)).tolist() == [len(x) for x in want]
+
+
 def test_counts(odd_docs, tokenizer, ids_of):
     for row in odd_docs.select("text", token_count(F.col("text"), tokenizer).alias("n")).collect():
         assert row.n == len(ids_of(row.text))

@@ -79,7 +79,7 @@ class TextEncoder:
         sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
         first, held = 0, 0
         for i, size in enumerate(sizes):
-            if held and held + size > SLAB_BYTES:
+            if first < i and held + size > SLAB_BYTES:   # empty texts before a long one hold no bytes, yet have ends
                 yield self._encode(texts.slice(first, i - first))
                 first, held = i, 0
             if size > SLAB_BYTES:
