@@ -108,3 +108,13 @@ def test_url_parts_rules_and_terms(spark):
         assert (r.h, r.p, r.r) == cases[r.u]
     terms = spark.createDataFrame([("http://x.com/poker/casino",), ("http://x.com/poker-poker",), ("http://essex.com/xxxl",), ("http://a.com/xxx",), (None,)], "u string")
     assert [r[0] for r in terms.select(url_filter.unwanted(url_filter.vocabulary_hits(F.col("u")))).collect()] == [True, False, False, True, False]
+
+
+def test_hosts_named_for_what_they_sell_are_unwanted(spark):
+    # Made-up addresses.
+    unwanted = ["http://royal-casinos.com/en/1", "https://m.best-betting.net", "http://sports.bets/today", "https://ads.news.org/x.js", "http://buy.pills.org?x=1",
+                "http://spam.example/a", "http://a.com/camgirl/7", "http://a.com/casinos/jackpots"]
+    wanted = ["http://news.com/bank-bets-on-growth", "http://news.com/casino-casinos", "http://alphabets.org/", "http://a.com/ads?to=http://ads.b.com", "http://leads.com", "pills", ""]
+    frame = spark.createDataFrame([(u,) for u in unwanted + wanted], "u string")
+    found = {r.u: r.bad for r in frame.select("u", url_filter.unwanted(url_filter.vocabulary_hits(F.col("u"))).alias("bad")).collect()}
+    assert found == dict.fromkeys(unwanted, True) | dict.fromkeys(wanted, False)
