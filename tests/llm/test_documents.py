@@ -46,3 +46,10 @@ def test_best_path_of_a_tree(spark):
         ((r, r.rows) for r in reply_trees.best_paths(frame, n).groupBy("tree", "leaf").agg(F.collect_list(F.struct("id", "height")).alias("rows")).collect()))}
     assert paths(1) == {("t", 5): [1, 3, 4, 5], ("u", 1): [1]}
     assert paths(9) == {("t", 5): [1, 3, 4, 5], ("t", 2): [1, 2], ("t", 6): [1, 3, 4, 6], ("u", 1): [1]}
+
+
+def test_paths_are_ranked_by_the_mean_of_all_their_scores(spark):
+    # Means 3/2 and 5/3: a leaf counted twice, or a first message left out, would put the shorter path first.
+    messages = [("t", 1, None, 0.0), ("t", 2, 1, 3.0), ("t", 3, 1, 5.0), ("t", 4, 3, 0.0), ("u", 1, None, 9.0), ("u", 2, 1, 1.0), ("u", 3, 1, 0.0), ("u", 4, 3, 4.0)]
+    frame = spark.createDataFrame(messages, "tree string, id long, parent long, score double")
+    assert {(r.tree, r.leaf) for r in reply_trees.best_paths(frame).collect()} == {("t", 4), ("u", 2)}

@@ -25,9 +25,10 @@ def unescaped(text: Column) -> Column:
 
 
 def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """For each k, (tree, id, up, gained): the ancestor 2**k replies up, and the scores of the messages passed."""
-    replies = messages.where("parent < id").join(messages.select("tree", F.col("id").alias("parent")), ["tree", "parent"], "left_semi")
-    jumps = [saved(replies.select("tree", "id", F.col("parent").alias("up"), F.col("score").alias("gained")), "reply_jumps")]
+    """For each k, (tree, id, up, gained): the ancestor 2**k replies up, and the scores from the parent up to it."""
+    parents = messages.select("tree", F.col("id").alias("parent"), F.col("score").alias("gained"))
+    replies = messages.where("parent < id").select("tree", "id", "parent").join(parents, ["tree", "parent"])
+    jumps = [saved(replies.select("tree", "id", F.col("parent").alias("up"), "gained"), "reply_jumps")]
     while not jumps[-1].isEmpty():
         onward = jumps[-1].select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("gained").alias("more"))
         jumps.append(saved(jumps[-1].join(onward, ["tree", "up"]).select(
