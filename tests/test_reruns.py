@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.text import parse_day, parse_double, parse_long
 from tickwright.operators.attempts import resolve_fetches
 from tickwright.operators.stored import stale_symbols
-from tickwright.plans.ingest import PRICE_TABLE, ingest_prices_append, ingest_prices_upsert
+from tickwright.plans.ingest import PRICE_TABLE, REJECTS_TABLE, ingest_all_markets, ingest_prices_append, ingest_prices_upsert
 from tickwright.schemas import API_SCHEMA
 from tickwright.sinks.tables import TableSpace
 from tickwright.sources.csv_files import read_csv
@@ -24,6 +24,14 @@ def test_second_append_adds_to_the_table_of_the_first(spark, data_dir, scratch):
     assert TableSpace(spark, f"{scratch}/tables").read(PRICE_TABLE).count() == 2 * own[0]
 
 
+def test_markets_load_into_one_price_table(spark, data_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    rows = ingest_all_markets(spark, f"{data_dir}/sf0.001")
+    made = [d.name for d in spark.catalog.listDatabases() if d.name not in before]
+    assert len(made) == 1 and spark.catalog.tableExists(f"{made[0]}.{REJECTS_TABLE}")
+    assert spark.table(f"{made[0]}.{PRICE_TABLE}").count() == rows.count() > 0
+
+
 def test_second_upsert_changes_nothing(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     first = {tuple(r) for r in ingest_prices_upsert(spark, folder, out=scratch).collect()}

@@ -95,21 +95,22 @@ def ingest_prices_append(spark: SparkSession, folder: str, out: str | None = Non
     return appended
 
 
-def ingest_market_prices(spark: SparkSession, folder: str, market: str) -> DataFrame:
+def ingest_market_prices(spark: SparkSession, folder: str, market: str, out: str | None = None) -> DataFrame:
     """The append ingest for the requests of one market (twse, tpex or default) only."""
     reqs = route_markets(read_table(spark, folder, "price_requests"), read_table(spark, folder, "symbol_markets"))
     mine = reqs.where(F.col("market") == market).drop("market")
-    run = PriceIngest(spark, folder, f"ingest_market_prices/{market}", mine)
+    run = PriceIngest(spark, folder, f"ingest_market_prices/{market}", mine, out=out)
     return run.append().select(F.lit(market).alias("market"), *API_NAMES)
 
 
-def ingest_all_markets(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the per-market append ingest for every market, as separate loads, and list their rows."""
-    out = None
+def ingest_all_markets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the per-market append ingest for every market, as separate loads into one price table, and list their rows."""
+    out = out or job_folder(spark, "ingest_market_prices")
+    rows = None
     for m in MARKETS:
-        part = ingest_market_prices(spark, folder, m)
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = ingest_market_prices(spark, folder, m, out=out)
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
 
 
 def ingest_prices_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
