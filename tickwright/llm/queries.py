@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import (
-    id_files, near_duplicates, packing, passage_overlap, quality_classifier, quality_rules, token_counts, url_filter, warc)
+    id_files, near_duplicates, packing, passage_overlap, quality_classifier, quality_rules, similar_documents, token_counts, url_filter, warc)
 from tickwright.llm.encoding import tokenizer_path
 from tickwright.storage import job_folder
 
@@ -85,3 +85,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with the items and the share of each that is found."""
     found = passage_overlap.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("key.id", "item_id", "coverage", "n_tiles").withColumnRenamed("id", "doc_id")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many 5-word shingles each document has, and the smallest doc_id of its group of documents alike to 80 %."""
+    return similar_documents.similar_documents(_table(spark, folder, "documents"), width=5, percent=80)
