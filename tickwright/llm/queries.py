@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import (
-    id_files, near_duplicates, packing, passage_overlap, quality_classifier, quality_rules, similar_documents, token_counts, url_filter, warc)
+    collocations, id_files, near_duplicates, packing, passage_overlap, quality_classifier, quality_rules, similar_documents, token_counts, url_filter, warc)
 from tickwright.llm.encoding import tokenizer_path
 from tickwright.storage import job_folder
 
@@ -90,3 +90,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """How many 5-word shingles each document has, and the smallest doc_id of its group of documents alike to 80 %."""
     return similar_documents.similar_documents(_table(spark, folder, "documents"), width=5, percent=80)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=10, top=2000)
