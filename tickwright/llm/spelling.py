@@ -25,7 +25,7 @@ from tickwright.llm.shared import saved
 LETTERS = "A-Za-zÀ-ÿ"
 ALPHABET = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 #: Blocks tell letters apart in so many sets: a letter belongs to the set given by its place in ALPHABET.
-LETTER_SETS = 6
+LETTER_SETS, BLOCK_BITS = 4, 12
 #: Words of a block that one task holds as a matrix; a larger block is split.
 BLOCK_WORDS = 4096
 #: Distinct words that a task counts before it passes the counts on.
@@ -61,6 +61,13 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.bincount(row * len(ALPHABET) + column, minlength=len(words) * len(ALPHABET)).reshape(len(words), -1).astype(np.float32)
 
 
+def outer_letters(words: list[str]) -> np.ndarray:
+    """The first and the last three letters of each word as numbers in two columns; zeros for words under six letters."""
+    whole = [w.encode("latin-1") if len(w) >= 6 else bytes(6) for w in words]
+    codes = np.frombuffer(b"".join(w[:3] + w[-3:] for w in whole), np.uint8).reshape(-1, 2, 3)
+    return codes.astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
+
+
 def one_edit(a: str, b: str) -> bool:
     """Whether exactly one inserted, deleted or replaced letter leads from ``a`` to ``b``."""
     if len(a) > len(b):
@@ -69,64 +76,56 @@ def one_edit(a: str, b: str) -> bool:
     return a != b and (a[at + 1 :] == b[at + 1 :] if len(a) == len(b) else a[at:] == b[at + 1 :])
 
 
-def _set_counts(word: Column) -> list[Column]:
-    """How many letters of each set a word has."""
+def _block(word: Column) -> Column:
+    """A number for the counts of letters of each set: one letter more of set i adds 1 << (BLOCK_BITS * i)."""
     members = ["".join(ALPHABET[i::LETTER_SETS]) for i in range(LETTER_SETS)]
-    return [(F.char_length(word) - F.char_length(F.translate(word, m, ""))).cast("int") for m in members]
+    counts = [(F.char_length(word) - F.char_length(F.translate(word, m, ""))).cast("long") for m in members]
+    return sum(c * (1 << BLOCK_BITS * i) for i, c in enumerate(counts))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): every two of the distinct ``words`` (word, n) that are one edit apart, in both orders."""
-    own = _set_counts(F.col("word"))
-    change = lambda steps: F.array(*(c + steps.get(i, 0) for i, c in enumerate(own)))
-    # A word meets the words of its own block, and goes to one of two blocks that a single edit links.
-    one_more = [change({i: 1}) for i in range(LETTER_SETS)]
-    replaced = [change({i: 1, j: -1}) for i in range(LETTER_SETS) for j in range(i)]
-    home = saved(words.select("word", "n", change({}).alias("block")), "blocked_words")
+    one_more = [1 << BLOCK_BITS * i for i in range(LETTER_SETS)]
+    replaced = [more - less for i, more in enumerate(one_more) for less in one_more[:i]]
+    home = saved(words.select("word", "n", _block(F.col("word")).alias("block")), "blocked_words")
     sizes = home.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("parts"))
-    residents = home.join(sizes, "block").select("block", F.pmod(F.xxhash64("word"), "parts").cast("int").alias("part"), F.lit(False).alias("visits"), "word", "n")
-    going = home.select("word", "n", F.explode(F.array(change({}), *one_more, *replaced)).alias("block"))
-    visitors = going.join(sizes, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("visits"), "word", "n")
+    residents = home.join(sizes, "block").select("block", F.pmod(F.xxhash64("word"), "parts").cast("int").alias("part"), F.lit(0).alias("visit"), "word", "n")
+    # A word meets those of its own block (visit 1), and visits one of any two blocks that an edit links (visit 2).
+    visits = F.array(*(F.struct((F.col("block") + step).alias("block"), F.lit(2 if step else 1).alias("visit")) for step in [0, *one_more, *replaced]))
+    going = home.select("word", "n", F.inline(visits))
+    visitors = going.join(sizes, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "visit", "word", "n")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, names, numbers, vectors = None, [], [], None
+        place, names, numbers, vectors, outer = None, [], [], None, None
         for batch in batches:
             word, n = batch.column("word").to_pylist(), batch.column("n").to_pylist()
-            visits = batch.column("visits").to_numpy(zero_copy_only=False)
-            key = list(zip(map(tuple, batch.column("block").to_pylist()), batch.column("part").to_pylist()))
-            cuts = [0, *(i for i in range(1, len(key)) if key[i] != key[i - 1] or visits[i] != visits[i - 1]), len(key)]
-            out = []
+            key = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("block", "part", "visit")])
+            cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist(), len(word)]
+            counts, ends, out = letter_counts(word), outer_letters(word), []
             for a, b in ((a, b) for a, b in zip(cuts, cuts[1:]) if a < b):
-                if key[a] != place:
-                    place, names, numbers, vectors = key[a], [], [], None
-                if not visits[a]:
-                    names, numbers, vectors = names + word[a:b], numbers + n[a:b], None
-                    continue
-                if not names:
+                block, part, visit = key[:, a].tolist()
+                if (block, part) != place:
+                    place, names, numbers, vectors, outer = (block, part), [], [], counts[:0], ends[:0]
+                if not visit:
+                    names, numbers = names + word[a:b], numbers + n[a:b]
+                    vectors, outer = np.concatenate([vectors, counts[a:b]]), np.concatenate([outer, ends[a:b]])
                     continue
-                vectors = letter_counts(names) if vectors is None else vectors
-                guests = letter_counts(word[a:b])
+                guests = counts[a:b]
                 apart = (guests**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)[None, :] - 2 * guests @ vectors.T
-                for g, r in zip(*(x.tolist() for x in np.nonzero((apart <= 2) & (apart > 0)))):
+                g, r = np.nonzero((apart <= 2) & (apart > 0))
+                # One edit leaves the first or the last three of six letters alone.
+                likely = (ends[a + g] == outer[r]).any(axis=1) | (ends[a + g, 0] == 0) | (outer[r, 0] == 0)
+                for g, r in zip(g[likely].tolist(), r[likely].tolist()):
                     x, y = word[a + g], names[r]
-                    # Words of one block meet twice; they count once.
-                    if one_edit(x, y) and (x < y or tuple(place[0]) != block_of(x)):
+                    if (visit == 2 or x < y) and one_edit(x, y):   # words of one block meet twice and count once
                         out += [(x, n[a + g], y, numbers[r]), (y, numbers[r], x, n[a + g])]
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64()) * 2)], ["word", "n", "near", "near_n"])
 
-    rows = residents.union(visitors).repartition("block", "part").sortWithinPartitions("block", "part", "visits")
+    rows = residents.union(visitors).repartition("block", "part").sortWithinPartitions("block", "part", "visit")
     return rows.mapInArrow(compare, "word string, n long, near string, near_n long")
 
 
-def block_of(word: str) -> tuple[int, ...]:
-    """The letters of each set in ``word``, as its block is named."""
-    counts = [0] * LETTER_SETS
-    for letter in word:
-        counts[ALPHABET.index(letter) % LETTER_SETS] += 1
-    return tuple(counts)
-
-
 def last_forms(forms: DataFrame) -> DataFrame:
     """(word, root) for rows (word, form): where following the forms from each word ends.
 
