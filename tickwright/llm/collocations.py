@@ -8,7 +8,7 @@ are marked in a bitmap of fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.llm.bitmaps import hash_bits, marked
 from tickwright.llm.phrase_index import Intervals, PhraseIndex
 from tickwright.llm.shared import saved
 
@@ -27,7 +28,6 @@ BREAK, BREAKS = ".", "[.,;:!?\n-\r]"
 INDEX_BYTES = 20 << 20
 #: Bits of the bitmap of frequent phrases, 16 MB; with more phrases it lets more rare ones through, and none is lost.
 BITMAP = 27
-BUCKET_BITS = 32768
 LARGE = partial(pa.scalar, type=pa.large_string())
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,7 +83,7 @@ def _per_language(table: pa.Table, depth: int) -> Iterator[LanguageTexts]:
 
 
 def _frequent(docs: DataFrame, least: int) -> np.ndarray:
-    """Bits at the hashes of all words and pairs that occur at least ``least`` times, gathered in buckets of 4 KB."""
+    """Bits at the hashes of all words and pairs that occur at least ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches):
@@ -94,21 +94,7 @@ def _frequent(docs: DataFrame, least: int) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found.count)], ["key", "n"])
 
     summed = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    number = F.shiftrightunsigned("key", 64 - BITMAP) + 1
-    buckets = summed.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
-    bits = np.zeros((1 << BITMAP) // 8, np.uint8)
-    for row in buckets.toLocalIterator():
-        start = (row.bucket - 1) * BUCKET_BITS // 8
-        bits[start : start + BUCKET_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
-def _marked(bits: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    def marked(keys: np.ndarray) -> np.ndarray:
-        bit = (keys >> np.uint64(64 - BITMAP)).astype(np.int64)
-        return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-
-    return marked
+    return hash_bits(summed.select("key"), BITMAP)
 
 
 def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
@@ -119,16 +105,15 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(_frequent(docs, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = _marked(bits.value)
         for table in gathered(batches):
             for texts in _per_language(table, 3):
                 index, rows = texts.index, [(0, pa.array([""], pa.large_string()), np.array([texts.n_words]))]
                 words = index.single_words()
                 pairs = index.extend_left(words)
-                pairs = pairs.where(marked(texts.keys(index.spelled(pairs))))
+                pairs = pairs.where(marked(bits.value, texts.keys(index.spelled(pairs))))
                 triples: Intervals = index.extend_left(pairs)   # these end with a frequent pair; they must begin with one, too
-                triples = triples.where(marked(texts.keys(index.spelled(triples)[:, :2])))
-                for found in (words.where(marked(texts.keys(index.spelled(words)))), pairs, triples):
+                triples = triples.where(marked(bits.value, texts.keys(index.spelled(triples)[:, :2])))
+                for found in (words.where(marked(bits.value, texts.keys(index.spelled(words)))), pairs, triples):
                     rows.append((found.size, texts.phrases(index.spelled(found)), found.count))
                 for size, phrases, n in rows:
                     yield pa.RecordBatch.from_arrays([pa.array([texts.lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrases.cast(pa.string()), pa.array(n)],

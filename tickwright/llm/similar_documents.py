@@ -19,11 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.arrow_text import byte_steps, split_words
+from tickwright.llm.bitmaps import hash_bits, marked
 from tickwright.llm.components import components
 from tickwright.llm.overlap_search import InvertedLists
 from tickwright.llm.shared import saved
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Three eighths of all hashes are below.
+LOOKED_AT = np.uint64(3 << 61)
+#: Bits of the bitmap of sets that stay in the search, 4 MB.
+BITMAP = 25
 #: Elements whose parts are computed at once.
 STEP = 1 << 19
 #: Elements of a shard that one task holds; a larger shard is split over several tasks.
@@ -139,15 +144,15 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_company(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that may be similar to another one, by the number of their elements that no other set holds.
 
-    Half of all elements are looked at, those whose hash is negative as a long.  A set similar to another one has at
-    most 100 - ``percent`` % of its elements to itself, so more than that in the half rules it out.
+    Some elements are looked at, those with a hash below LOOKED_AT.  A set similar to another one has at most
+    100 - ``percent`` % of its elements to itself, so more than that among those looked at rules it out.
     """
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def looked_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _steps(batches):
             element, sizes = _rows(part, "elements")
-            half = element.view(np.int64) < 0
-            element, node = element[half].view(np.int64), np.repeat(part.column("node").to_numpy(), sizes)[half]
+            low = element < LOOKED_AT
+            element, node = element[low].view(np.int64), np.repeat(part.column("node").to_numpy(), sizes)[low]
             order = np.lexsort((node, element))
             element, node = element[order], node[order]
             fresh = np.concatenate([[True], (element[1:] != element[:-1]) | (node[1:] != node[:-1])])[: len(node)]
@@ -174,11 +179,20 @@ def _with_company(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([node[company & ~told], batch.column("node").to_numpy()[known]]))], ["node"])
             last = element[-1:], node[-1:], (told | company)[-1:]
 
-    pieces = sets.select("node", "elements").mapInArrow(halves, "element long, node long, told boolean, known boolean")
+    pieces = sets.select("node", "elements").mapInArrow(looked_at, "element long, node long, told boolean, known boolean")
     ordered = pieces.repartition("element").sortWithinPartitions("element", "node")
     company = ordered.mapInArrow(shared, "node long").groupBy("node").agg(F.count("*").alias("shared"))
-    alone = F.col("half") - F.coalesce("shared", F.lit(0))
-    return sets.join(company, "node", "left").where(100 * alone <= (100 - percent) * F.size("elements")).select("node", "elements")
+    alone = F.col("looked_at") - F.coalesce("shared", F.lit(0))
+    slim = sets.select("node", "looked_at", F.size("elements").alias("size")).distinct()
+    left = saved(slim.join(company, "node", "left").where(100 * alone <= (100 - percent) * F.col("size")).select("node"), "sets_with_company")
+    bits = sets.sparkSession.sparkContext.broadcast(hash_bits(left, BITMAP))
+
+    @F.arrow_udf("boolean")
+    def may_be_left(nodes: pa.Array) -> pa.Array:
+        return pa.array(marked(bits.value, nodes.to_numpy().view(np.uint64)))
+
+    # The bitmap spares most sets, the bulk of the data, the way to the join.
+    return sets.where(may_be_left("node")).join(left, "node", "left_semi").select("node", "elements")
 
 
 def _shards(sets: DataFrame, percent: int) -> DataFrame:
@@ -250,11 +264,11 @@ def _search(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     """(node, root) for every set that is similar to another one; sets linked through others have the same root.
 
-    ``sets`` has a number of each distinct set, ``node``, its ``elements``, ascending distinct hashes, and ``half``, the
-    number of negative ones; repeated rows do no harm.  The first set of each shard is searched for first.  What is similar to it hangs together
+    ``sets`` has a number of each distinct set, ``node``, its ``elements``, ascending distinct hashes, and ``looked_at``,
+    the number of those below LOOKED_AT; repeated rows do no harm.  The first set of each shard is searched for first.  What is similar to it hangs together
     already, so only the rest is searched for then: a large group of alike sets costs one search, not one a set.
     """
-    sets = saved(_with_company(sets, percent).dropDuplicates(["node"]), "sets_with_company")
+    sets = saved(_with_company(sets, percent).dropDuplicates(["node"]), "compared_sets")
     members = saved(sets.join(_shards(sets, percent), "node"), "shard_members")
     tasks = members.groupBy("root").agg(F.ceil(F.sum(F.size("elements")) / TASK_ELEMENTS).alias("tasks"))
     placed = members.join(tasks, "root")
@@ -272,15 +286,15 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     group but never name it.  Repeated rows all stay; a very long text is one set like any other.
     """
 
-    @F.arrow_udf("struct<node: long, half: int, elements: array<long>>")
+    @F.arrow_udf("struct<node: long, looked_at: int, elements: array<long>>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sets = list(shingle_sets(texts, width))
             nodes = pa.array([xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64())
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             elements = pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
-            half = pa.array([len(s) - int(np.searchsorted(s, np.uint64(1 << 63))) for s in sets], pa.int32())
-            yield pa.StructArray.from_arrays([nodes, half, pa.ListArray.from_arrays(pa.array(ends), elements)], names=["node", "half", "elements"])
+            low = pa.array([int(np.searchsorted(s, LOOKED_AT)) for s in sets], pa.int32())
+            yield pa.StructArray.from_arrays([nodes, low, pa.ListArray.from_arrays(pa.array(ends), elements)], names=["node", "looked_at", "elements"])
 
     rows = saved(docs.select(F.col(id_column).alias("id"), described(F.col(text)).alias("s")).select("id", "s.*"), "shingle_sets")
     roots = similar_sets(rows.where("node is not null"), percent)
