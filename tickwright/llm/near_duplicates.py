@@ -86,11 +86,16 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
                   max_distance: int = 3) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest id, with all its columns.
 
-    Of repeated rows with that id one stays; a group without any id keeps one row as well.
+    Of repeated rows with that id one stays; a group without any id keeps one row as well.  Rows are named by two
+    hashes of all their columns, and only the rows to drop are joined with the documents.
     """
-    numbered = saved(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"),
-                                 fingerprint(F.col(text), shingle).alias("fingerprint")), "fingerprinted_documents")
-    slim = numbered.select(F.struct(F.col(f"row.{id_column}").isNull().alias("unnamed"), F.col(f"row.{id_column}").alias("id"),
-                                    "number").alias("id"), "fingerprint")
-    first = duplicate_groups(slim, max_distance).select(F.col("component_id.number").alias("number")).distinct()
-    return numbered.join(first, "number", "left_semi").select("row.*")
+    columns = [docs[c] for c in docs.columns]   # not by name: the joined table may have the same names
+    names = [F.xxhash64(*columns), F.hash(*columns)]
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), names[0].alias("row_a"), names[1].alias("row_b"))
+    slim = saved(docs.select(row.alias("id"), fingerprint(F.col(text), shingle).alias("fingerprint")), "document_fingerprints")
+    grouped = duplicate_groups(slim, max_distance).groupBy("id").agg(F.count("*").alias("copies"), F.first("component_id").alias("first"))
+    # Equal rows can't be told apart: the first of a group is taken out as well if it is repeated, and then put back once.
+    out = saved(grouped.where("id <> first or copies > 1").select("id.row_a", "id.row_b", (F.col("id") == F.col("first")).alias("back")), "dropped_documents")
+    same = (names[0] == out.row_a) & (names[1] == out.row_b)
+    again = docs.join(out.where("back"), same, "left_semi").dropDuplicates()
+    return docs.join(out, same, "left_anti").unionByName(again)
