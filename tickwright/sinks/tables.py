@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Sequence
 
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,7 @@ class TableSpace:
         included, and False is returned.  Other errors propagate.
         """
         if self.exists(table):
+            self.finish_writes(table)
             return False
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         marked = f" TBLPROPERTIES ('{MUST_BOUND}' = 'true')" if must_bound else ""
@@ -94,6 +96,7 @@ class TableSpace:
         self.spark.sql(f"{ddl} LOCATION '{self.folder}/{table}'")
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        self.finish_writes(table)
         return False
 
     def create_filled(self, table: str, rows: DataFrame, schema: T.StructType, partition_by: Sequence[str] = ()) -> bool:
@@ -103,6 +106,7 @@ class TableSpace:
         marker, so the next call fills again.
         """
         if self.exists(table):
+            self.finish_writes(table)
             return False
         system, root = FileSystem.from_uri(as_uri(f"{self.folder}/{table}/_SUCCESS"))
         if system.get_file_info(root).type != FileType.NotFound:
@@ -169,16 +173,47 @@ class TableSpace:
         self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         self.spark.sql(f"REFRESH TABLE {self.full(table)}")
 
+    def swap_in(self, table: str, rows: DataFrame) -> None:
+        """Replace the partitions present in ``rows``, which may be derived from the table, safely against a stop.
+
+        Replacing a partition removes its old files before the new ones are in place.  The rows are therefore stored
+        beside the table first and removed last, and ``finish_writes`` completes a replacement that was cut short.
+        """
+        staged = f"{self.folder}/_staged/{table}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{staged}/rows")
+        self.overwrite_partitions(table, self.spark.read.schema(rows.schema).parquet(f"{staged}/rows"))
+        system, path = FileSystem.from_uri(as_uri(staged))
+        system.delete_dir(path)
+
+    def finish_writes(self, table: str) -> int:
+        """Complete replacements of partitions that an earlier run began and did not end; returns their number.
+
+        Rows whose storing was itself cut short are ignored: their replacement had not begun.  The stored rows are
+        left in place and marked as finished, since they belong to the other run.
+        """
+        system, root = FileSystem.from_uri(as_uri(f"{self.folder}/_staged/{table}"))
+        begun = [f.path for f in system.get_file_info(FileSelector(root, allow_not_found=True)) if f.type == FileType.Directory]
+        done = 0
+        for path in begun:
+            whole, finished = system.get_file_info([f"{path}/rows/_SUCCESS", f"{path}/finished"])
+            if whole.type == FileType.NotFound or finished.type != FileType.NotFound:
+                continue
+            stored = f"{self.folder}/_staged/{table}/{path.rsplit('/', 1)[-1]}/rows"
+            self.overwrite_partitions(table, self.spark.read.parquet(stored))
+            system.open_output_stream(f"{path}/finished").close()
+            done += 1
+        return done
+
     def upsert(self, table: str, incoming: DataFrame, keys: Sequence[str], partition: str,
                staging: str) -> None:
         """Keyed upsert of ``incoming`` (one row per key) into a table partitioned by ``partition``.
 
         Only the partitions named by incoming rows are read, merged and
         rewritten.  The incoming rows are landed in ``staging`` once (they are
-        used three times), and the merged rows are staged there too, so a
-        crash between the two writes can be redone from the staged copy, and
-        a replay of the same batch writes the same rows.
+        used three times).  An upsert that stops halfway is completed before
+        the next one, so no stored row is lost and a replay changes nothing.
         """
+        self.finish_writes(table)
         incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
         incoming = self.spark.read.parquet(f"{staging}/incoming")
         any_null = F.lit(False)
@@ -187,9 +222,7 @@ class TableSpace:
         if incoming.where(any_null).limit(1).count():
             raise RequiredColumnError(f"null key column among {list(keys)} in upsert batch")
         current = self.spark.table(self.full(table)).join(incoming.select(partition).distinct(), partition, "left_semi")
-        merged = upsert_merge(current, incoming, keys)
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        self.overwrite_partitions(table, self.spark.read.parquet(f"{staging}/merged"))
+        self.swap_in(table, upsert_merge(current, incoming, keys))
 
 
 class UnboundedReadError(ValueError):

@@ -9,7 +9,10 @@ catalog warehouse directory.  Nothing here picks a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +34,18 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{storage_root(spark)}/tickwright/{job}/{run_id or uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new shared folder for copies that only one run needs; it is removed when the run ends, also by an error."""
+    folder = job_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        system, path = FileSystem.from_uri(as_uri(folder))
+        if system.get_file_info(path).type != FileType.NotFound:
+            system.delete_dir(path)
+
+
 def write_tasks(spark: SparkSession) -> int:
     """Number of tasks for a partitioned write: the session's shuffle partition count.
 

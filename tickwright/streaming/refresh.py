@@ -64,14 +64,14 @@ def versioned_upsert(space: TableSpace, table: str, incoming: DataFrame, keys: l
     """Merge ``incoming`` into a table whose rows carry a version; per key the greatest version wins.
 
     A stored row without a version loses to any incoming row.  Only the
-    partitions named by incoming rows are rewritten.
+    partitions named by incoming rows are rewritten.  What an earlier call began
+    and did not end is completed first.
     """
+    space.finish_writes(table)
     latest_per_key(incoming, keys, version).write.mode("overwrite").parquet(f"{staging}/incoming")
     incoming = space.spark.read.parquet(f"{staging}/incoming")
     current = space.read(table).join(incoming.select(partition).distinct(), partition, "left_semi")
-    merged = latest_per_key(current.unionByName(incoming.select(*current.columns)), keys, version)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    space.overwrite_partitions(table, space.spark.read.parquet(f"{staging}/merged"))
+    space.swap_in(table, latest_per_key(current.unionByName(incoming.select(*current.columns)), keys, version))
 
 
 class PriceRequestStream:
