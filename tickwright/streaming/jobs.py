@@ -15,6 +15,7 @@ from tickwright.schemas import PRICE_POINT_SCHEMA, REQUEST_SCHEMA
 from tickwright.sinks.tables import TableSpace
 from tickwright.sources.tables import read_table
 from tickwright.storage import job_folder
+from tickwright.streaming.open_requests import OpenRequests
 from tickwright.streaming.refresh import (
     PriceRequestStream, file_stream, point_upsert_batch, run_until_caught_up, running_symbol_counts)
 
@@ -82,3 +83,19 @@ def streaming_quote_upsert(spark: SparkSession, folder: str, max_files: int | No
     feed = file_stream(spark, source or table_stream_source(folder, "quote_updates"), feed_schema, max_files)
     run_until_caught_up(feed, point_upsert_batch(space, "price_points", f"{out}/staging"), f"{out}/checkpoint")
     return space.read("price_points").select("stock_id", "date", "price")
+
+
+def streaming_open_requests(spark: SparkSession, folder: str, limit_seconds: int = 30, max_files: int | None = None, out: str | None = None,
+                            source: str | None = None, answers: str | None = None, ended: bool = True) -> DataFrame:
+    """Keep streamed requests open until their answer lands, store its bars once, and give up after a time limit.
+
+    ``answers`` names the folder (or glob) of arriving responses.  Unless ``ended``, requests without an answer stay open
+    for the next run with the same ``out``.
+    """
+    responses = read_table(spark, folder, "price_responses")
+    job = OpenRequests(spark, responses, read_table(spark, folder, "stored_prices"), out or job_folder(spark, "streaming_open_requests"), limit_seconds)
+    job.run(_requests_stream(spark, folder, max_files, source),
+            file_stream(spark, answers or table_stream_source(folder, "price_responses"), responses.schema, max_files))
+    if ended:
+        job.close_all()
+    return job.outcomes()
