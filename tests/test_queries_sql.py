@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows
+from sql_rows import assert_same_rows
 
 SQL_MODULES = {
     "tickwright.plans.fetching": "tickwright.plans.fetching_sql",
