@@ -1,11 +1,14 @@
 """Live fetch: timeouts, bounded retries and pacing, with a scripted transport in place of the network."""
 
 import json
+import os
 import time
 
+from pyspark.sql import functions as F
+
 from tickwright.operators.attempts import resolve_fetches, with_verdict
 from tickwright.plans.live import fetch_catalogue, live_price_fetch, web_caller
-from tickwright.sources.http_fetch import fetch_attempts, land_attempts
+from tickwright.sources.http_fetch import fetch_attempts, land_attempts, next_turn
 
 
 def test_retries_and_landing(spark, scratch):
@@ -74,3 +77,35 @@ def test_catalogue_pages_are_paced_and_a_failed_page_stops_nothing(spark, scratc
     for c in ("art", "code"):
         at = [json.loads(got[c, p].body)["at"] for p in (1, 3)]
         assert abs(at[1] - at[0]) >= 0.3
+
+
+def test_turns_of_all_tasks_keep_their_distance():
+    moments = []
+    for task in range(4):
+        now = 1000.0
+        for _ in range(6):
+            now = next_turn(now, task, 4, 0.5)
+            moments.append(now)
+            now += 0.7 * task   # slow calls miss turns and wait for their next one
+    moments.sort()
+    assert all(b - a >= 0.5 - 1e-6 for a, b in zip(moments, moments[1:]))
+
+
+def test_one_limit_over_several_tasks(spark, scratch):
+    def scripted(url, headers, timeout):
+        with open(f"{scratch}/{os.getpid()}-{time.time_ns()}", "w"):
+            return 200, "{}", None
+
+    calls = spark.range(12).select(F.col("id").alias("request_id"), F.lit("u").alias("url"))
+    assert fetch_attempts(calls, transport=scripted, tasks=3, shared_interval=0.2).count() == 12
+    made = sorted((int(name.split("-")[1]), name.split("-")[0]) for name in os.listdir(scratch))
+    assert len({process for _, process in made}) > 1
+    assert all(b - a > 0.1e9 for (a, _), (b, _) in zip(made, made[1:]))
+
+
+def test_landed_responses_answer_and_equal_requests_share_them(spark, sf001):
+    landed = live_price_fetch(spark, sf001)
+    requests = spark.read.parquet(f"{sf001}/price_requests.parquet")
+    assert landed.join(requests, "request_id", "left_anti").count() == 0 < landed.count()
+    per_url = landed.groupBy("url", "attempt").agg(F.count_distinct("body", "status", "fetched_at").alias("n"))
+    assert per_url.where("n > 1").count() == 0

@@ -18,18 +18,33 @@ CATALOGUE_URL = "https://api.courses.example/api/products/search?category=COURSE
 Caller = Callable[[DataFrame], DataFrame]
 
 
-def live_price_fetch(spark: SparkSession, folder: str, transport: Transport = urllib_transport,
-                     tasks: int = 8, timeout: float = 30.0, min_interval: float = 0.0,
-                     retry_wait: float = 5.0) -> DataFrame:
-    """Fetch every price request that can be served as written and land one row per attempt.
+def recorded_attempts(calls: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answers each call (request_id, url) with the attempts that have landed for the address, those of its first request."""
+    landed = responses.select("url", F.col("request_id").alias("_asked"), "attempt", "status", "error", "body", "fetched_at")
+    first = landed.groupBy("url").agg(F.min("_asked").alias("_asked"))
+    return calls.select("request_id", "url").join(first, "url").join(landed.dropDuplicates(["_asked", "attempt"]), ["url", "_asked"]).drop("_asked")
 
-    Requests run in parallel.  With ``min_interval`` those of one symbol share a task, which paces them.
+
+def live_price_fetch(spark: SparkSession, folder: str, transport: Transport | None = None, tasks: int = 8, timeout: float = 30.0,
+                     min_interval: float = 0.0, retry_wait: float = 5.0, shared_interval: float = 0.0) -> DataFrame:
+    """Fetch every price request that can be served as written and land one row per request and attempt.
+
+    Requests for the same address are fetched once and share the answer.  Unless given a ``transport``, landed responses
+    answer.  Calls run in parallel; with ``min_interval`` those of one symbol share a task, which paces them, and with
+    ``shared_interval`` one limit holds over all tasks.
     """
     asked = read_table(spark, folder, "price_requests")
     reqs = asked.join(request_problems(asked), "request_id", "left_anti").withColumn("url", request_url())
-    attempts = fetch_attempts(reqs, transport=transport, timeout=timeout, tasks=tasks,
-                              pace_key="data_id" if min_interval else None, min_interval=min_interval, retry_wait=retry_wait)
-    return land_attempts(attempts, reqs, f"{job_folder(spark, 'live_price_fetch')}/responses")
+    calls = reqs.groupBy("url").agg(F.min("request_id").alias("request_id"), F.first("data_id").alias("data_id"))
+    if transport is None:
+        attempts = recorded_attempts(calls, read_table(spark, folder, "price_responses"))
+    else:
+        attempts = fetch_attempts(calls, transport=transport, timeout=timeout, tasks=tasks, pace_key="data_id" if min_interval else None,
+                                  min_interval=min_interval, retry_wait=retry_wait, shared_interval=shared_interval)
+    out = job_folder(spark, "live_price_fetch")
+    attempts.drop("request_id").write.parquet(f"{out}/calls")   # a call must not be repeated, so its answer is stored first
+    shared = spark.read.parquet(f"{out}/calls").join(reqs.select("request_id", "url"), "url")
+    return land_attempts(shared, reqs, f"{out}/responses")
 
 
 def web_caller(transport: Transport = urllib_transport, headers: dict | None = None, timeout: float = 30.0,
