@@ -79,22 +79,6 @@ def _matrix(rows: DataFrame) -> np.ndarray:
     return np.stack([np.asarray(x, np.float64) for x in chosen]) if len(chosen) else np.zeros((0, len(NAMES)))
 
 
-def _fitted(described: DataFrame, labels: DataFrame, unlabelled: Column | None, id_column: str) -> Model:
-    """The model of rows (id, features); ``labels`` and ``unlabelled`` as in ``scored``."""
-    n, n_good = labels.agg(F.count("quality"), F.coalesce(F.sum(F.when(F.col("quality") == 1, 1)), F.lit(0))).first()
-    good = labels.where("quality = 1").select(F.col(id_column).alias("id")).distinct()
-    return fit(_matrix(described.select("id", "features").join(good, "id", "left_semi")),
-               _matrix(described.where(unlabelled if unlabelled is not None else F.lit(True)).select("id", "features")), (n_good + 1) / (n + 2))
-
-
-def _score(model: Model, features: Column) -> Column:
-    @F.arrow_udf("double")
-    def score(rows: pa.Array) -> pa.Array:
-        return pa.array(model.scores(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(NAMES)).astype(np.float64)))
-
-    return score(features)
-
-
 def scored(docs: DataFrame, labels: DataFrame, carry: Column, unlabelled: Column | None = None, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """(carry, score) for every document; the score, 0 to 1, is higher for likelier good documents.
 
@@ -103,13 +87,23 @@ def scored(docs: DataFrame, labels: DataFrame, carry: Column, unlabelled: Column
     on the text alone.  Null texts count as empty; equal texts score alike.  At most FIT_ROWS rows of each kind reach the driver.
     """
     described = saved(docs.select(carry.alias("carry"), F.col(id_column).alias("id"), _features(F.col(text)).alias("features")), "text_features")
-    return described.select("carry", _score(_fitted(described, labels, unlabelled, id_column), F.col("features")).alias("score"))
+    n, n_good = labels.agg(F.count("quality"), F.coalesce(F.sum(F.when(F.col("quality") == 1, 1)), F.lit(0))).first()
+    good = labels.where("quality = 1").select(F.col(id_column).alias("id")).distinct()
+    model = fit(_matrix(described.select("id", "features").join(good, "id", "left_semi")),
+                _matrix(described.where(unlabelled if unlabelled is not None else F.lit(True)).select("id", "features")), (n_good + 1) / (n + 2))
+
+    @F.arrow_udf("double")
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(model.scores(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(NAMES)).astype(np.float64)))
+
+    return described.select("carry", score("features").alias("score"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7, unlabelled: Column | None = None, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7, text: str = "text", **options) -> DataFrame:
     """The documents that score at least ``least``, with all their columns.
 
-    Features are computed again for the verdict rather than stored beside a copy of every text.
+    A score follows from the text alone, so rejected texts are named by two hashes and taken out by an anti-join.
     """
-    described = saved(docs.select(F.col(id_column).alias("id"), _features(F.col(text)).alias("features")), "text_features")
-    return docs.where(_score(_fitted(described, labels, unlabelled, id_column), _features(F.col(text))) >= least)
+    key = F.struct(F.xxhash64(text).alias("rejected_a"), F.hash(text).alias("rejected_b"))
+    rejected = saved(scored(docs, labels, key, text=text, **options).where(F.col("score") < least).select("carry.*").distinct(), "rejected_texts")
+    return docs.join(rejected, (F.xxhash64(docs[text]) == rejected.rejected_a) & (F.hash(docs[text]) == rejected.rejected_b), "left_anti")
