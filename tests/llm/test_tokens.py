@@ -104,3 +104,21 @@ def test_curve_visits_neighbours():
     keys = hilbert_keys(grid, 3)
     assert sorted(keys.tolist()) == list(range(512))
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\t "])
+def test_long_texts_of_any_script_are_cut(tokenizer, monkeypatch, space):
+    monkeypatch.setattr(encoding, "SLAB_BYTES", 4000)
+    text = space.join(["Длинный", "текст,", "ohne", "中文", "ÿ"] * 800)
+    coder = encoding.TextEncoder(tokenizer)
+    assert max(len(x.encode()) for x in coder._pieces(text)) < 4000
+    assert coder.lengths(pa.array([text])).tolist() == [len(coder.encode_batch([text])[0])]
+
+
+def test_remembered_words_are_bounded_by_bytes(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "KNOWN_BYTES", 100_000)
+    coder, pick = encoding.TextEncoder(tokenizer), random.Random(4)
+    for _ in range(12):
+        words = ["".join(pick.choices("abcdef0123456789+/", k=9000)) for _ in range(5)]
+        assert coder.lengths(pa.array([" ".join(words)])).tolist() == [sum(len(x) for x in coder.encode_batch(words))]
+        assert coder._known[0].nbytes < 200_000 + 45_000

@@ -18,8 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLAB_BYTES = 3 << 20
-#: Words whose ids a worker remembers between slabs, as Arrow and numpy arrays of some 50 bytes a word.
-KNOWN_WORDS = 1 << 19
+#: Most words whose ids a worker remembers between slabs, and most bytes that words and ids may take.
+KNOWN_WORDS, KNOWN_BYTES = 1 << 19, 48 << 20
 #: Words given to the library in one call; its answers take far more memory than ids.
 CALL_WORDS = 1 << 14
 #: Latin letters and then punctuation (no apostrophe, which starts contractions): two plain pieces at most.
@@ -117,8 +117,12 @@ class TextEncoder:
                 begun, start = [], end
 
     def _pieces(self, text: str) -> Iterator[str]:
-        """Parts of a long text, cut before a single space between a visible character and an ASCII letter."""
-        cut = re.compile(r"(?<=[!-~]) (?=[A-Za-z])")
+        """Parts of a long text, cut before white space.
+
+        Where the tokenizer drops white space, any will do; otherwise it is a single space between a visible
+        character and an ASCII letter.
+        """
+        cut = re.compile(r"[ \t-\r]" if self.by_word else r"(?<=[!-~]) (?=[A-Za-z])")
         at = 0
         while len(text) - at > SLAB_BYTES // 4 and (m := cut.search(text, at + SLAB_BYTES // 4)):
             yield text[at:m.start()]
@@ -146,7 +150,7 @@ class TextEncoder:
         known, ids, ends = self._known
         place = pc.index_in(words, value_set=known)
         if place.null_count:
-            if len(known) + place.null_count > KNOWN_WORDS:
+            if len(known) + place.null_count > KNOWN_WORDS or known.nbytes + ids.nbytes + ends.nbytes > KNOWN_BYTES:
                 known, ids, ends, place = known[:0], ids[:0], ends[:0], pa.nulls(len(words), pa.int32())
             new = words.filter(pc.is_null(place))
             calls = [self._word_ids(new.slice(at, CALL_WORDS)) for at in range(0, len(new), CALL_WORDS)]
