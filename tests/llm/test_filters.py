@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from tickwright.llm import near_duplicates, passage_overlap, quality_classifier, quality_rules, queries, url_filter
 from tickwright.llm.components import components
+from tickwright.llm.text_features import NAMES
 
 
 def test_counts_of_texts(odd_docs):
@@ -99,6 +101,67 @@ def test_reordered_and_edited_passages_are_found(spark):
     assert {(r.key.id, r.n_tiles, round(r.coverage, 3)) for r in found} == {(1, 2, 1.0), (3, 2, 0.975)}
 
 
+def greedy_tiles(doc, item, least):
+    """Longest common run of unmarked words, marked again and again, by trying every pair of places."""
+    free_doc, free_item, found = [True] * len(doc), [True] * len(item), []
+    while True:
+        best = (0, 0, 0)
+        for q in range(len(item)):
+            for p in range(len(doc)):
+                n = 0
+                while p + n < len(doc) and q + n < len(item) and free_doc[p + n] and free_item[q + n] and doc[p + n] == item[q + n]:
+                    n += 1
+                if n > best[2]:
+                    best = (p, q, n)
+        if best[2] < least:
+            return found
+        found.append(best)
+        for i in range(best[2]):
+            free_doc[best[0] + i] = free_item[best[1] + i] = False
+
+
+def places_and_seeds(words):
+    _, _, at, seed = next(passage_overlap.seeds(pa.array([" ".join(words)])))
+    return at, seed
+
+
+def test_tiles_equal_brute_force():
+    pick = random.Random(3)
+    for vocabulary in (1, 2, 2, 3, 3, 5) * 10:
+        doc, item = ([f"w{pick.randrange(vocabulary)}" for _ in range(pick.randint(5, 50))] for _ in range(2))
+        assert passage_overlap.tiles(*places_and_seeds(doc), *places_and_seeds(item)) == greedy_tiles(doc, item, passage_overlap.SEED_WORDS)
+
+
+def test_repetitive_documents_take_linear_memory(spark):
+    docs = spark.createDataFrame([(1, "0 " * 100_000), (2, "0 " * 300), (3, "0 1 " * 50_000)], "doc_id long, text string")
+    found = passage_overlap.benchmark_passages(docs, spark.createDataFrame([(7, "0 " * 400)], "item_id long, text string")).collect()
+    assert {(r.key.id, r.n_tiles, r.coverage) for r in found} == {(1, 1, 1.0), (2, 1, 0.75)}
+
+
+def test_classifier_sums_equal_numpy(spark):
+    pick = np.random.default_rng(1)
+    x, good, unlabelled = pick.random((200, len(NAMES))).astype(np.float32), pick.random(200) < 0.4, pick.random(200) < 0.8
+    rows = spark.createDataFrame([(r.tolist(), bool(g), bool(u)) for r, g, u in zip(x, good, unlabelled)], "features array<float>, good boolean, unlabelled boolean").repartition(7)
+    width = 2 * len(NAMES) + 1
+    model = quality_classifier.Model(x.mean(axis=0), x.std(axis=0), pick.normal(size=width))
+    got = quality_classifier.total(rows, lambda *a: quality_classifier.risk_parts(model, *a), 3 + 2 * width + width * width)
+    inputs = model.inputs(x.astype(np.float64))
+    z = inputs @ model.weights
+    high = 1 / (1 + np.exp(-z))
+    assert np.allclose(got[:3], [np.log1p(np.exp(z))[unlabelled].sum(), np.log1p(np.exp(z))[good].sum(), z[good].sum()])
+    assert np.allclose(got[3 : 3 + width], (inputs * high[:, None])[unlabelled].sum(axis=0))
+    assert np.allclose(got[3 + 2 * width :].reshape(width, width), sum(h * (1 - h) * np.outer(i, i) for i, h, u in zip(inputs, high, unlabelled) if u))
+
+
+def test_class_prior_of_a_known_mixture():
+    pick = np.random.default_rng(2)
+    good, bad = pick.beta(8, 2, 50_000), pick.beta(2, 8, 50_000)
+    for prior in (0.3, 0.6, 0.9):
+        mixed = np.concatenate([pick.choice(good, int(50_000 * prior)), pick.choice(bad, int(50_000 * (1 - prior)))])
+        counts = (np.histogram(x, quality_classifier.LEVELS, (0, 1))[0].astype(float) for x in (good, mixed))
+        assert abs(quality_classifier.class_prior(*counts) - prior) < 0.03
+
+
 def test_url_parts_rules_and_terms(spark):
     rules = ["net/", "example.net/en/", "org/fr/"]
     cases = {None: ("", "", None), "no scheme/a": ("", "", None), "http://A.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/"),

@@ -7,7 +7,6 @@ word is marked twice.  The share of an item's words that are marked in the end d
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,32 +54,74 @@ def seeds(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
         first += len(part)
 
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray) -> list[tuple[int, int, int]]:
-    """Greedy tiling of one document and one item from the positions of their common seeds.
-
-    Returns (place in document, place in item, words), longest first; ties go to the earlier place in the item.
+class _Seeds:
+    """Seeds of one text in order of place, and which of them hold no marked word."""
+
+    def __init__(self, at: np.ndarray, seed: np.ndarray):
+        self.at, first = np.unique(at, return_index=True)
+        self.seed, self.free = seed[first], np.ones(len(first), bool)
+
+    def longest(self) -> int:
+        """Seeds in the longest run of free neighbours."""
+        places = self.at[self.free]
+        return int(np.diff(np.flatnonzero(np.diff(places, prepend=-2, append=-2) != 1)).max(initial=0))
+
+    def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of ``n`` free neighbours begin, and their Karp-Rabin hashes, rolled in doubling steps."""
+        count = len(self.at) - n + 1
+        if count <= 0:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        taken = np.concatenate([[0], np.cumsum(~self.free)])
+        begins = np.flatnonzero((self.at[n - 1 :] - self.at[:count] == n - 1) & (taken[n:] == taken[:count]))
+        rolled, block, size, power, done = np.zeros(count, np.uint64), self.seed, 1, BASE, 0
+        while True:   # block[i] is the hash of the ``size`` seeds from i on
+            if n & size:
+                rolled = rolled * np.uint64(power) + block[done : done + count]
+                done += size
+            if done == n:
+                return begins, rolled[begins]
+            block = block[:-size] * np.uint64(power) + block[size:]
+            size, power = 2 * size, power * power % 2**64
+
+    def mark(self, place: int, words: int) -> None:
+        """Seeds that reach into these words are free no longer."""
+        self.free[np.searchsorted(self.at, place - SEED_WORDS + 1) : np.searchsorted(self.at, place + words)] = False
+
+
+def _common(doc: _Seeds, item: _Seeds, n: int) -> tuple[int, int] | None:
+    """The first run of ``n`` free seeds of the item that the document has too, at its first place there."""
+    (doc_begins, doc_hash), (item_begins, item_hash) = doc.runs(n), item.runs(n)
+    for q in np.flatnonzero(np.isin(item_hash, doc_hash)):
+        for p in np.flatnonzero(doc_hash == item_hash[q]):
+            i, k = doc_begins[p], item_begins[q]
+            if np.array_equal(doc.seed[i : i + n], item.seed[k : k + n]):
+                return int(doc.at[i]), int(item.at[k])
+    return None
+
+
+def tiles(doc_at: np.ndarray, doc_seed: np.ndarray, item_at: np.ndarray, item_seed: np.ndarray) -> list[tuple[int, int, int]]:
+    """Greedy tiling of one document and one item from the places of the seeds that both have.
+
+    Returns (place in document, place in item, words), longest first; ties go to the earlier place in the item, then
+    in the document.  Memory follows the number of seeds, not of pairs, however often a text repeats itself.
     """
-    order = np.lexsort((doc_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    begins = np.flatnonzero(np.concatenate([[True], (np.diff(doc_at) != 1) | (np.diff(item_at) != 1)])) if len(order) else []
-    lengths = np.diff([*begins, len(order)]) + SEED_WORDS - 1
-    waiting = [(-int(n), int(item_at[b]), int(doc_at[b])) for b, n in zip(begins, lengths)]
-    heapq.heapify(waiting)
-    used_doc, used_item, found = set(), set(), []
-    while waiting:
-        n, q, p = heapq.heappop(waiting)
-        free = [p + i not in used_doc and q + i not in used_item for i in range(-n)]
-        if all(free):
-            found.append((p, q, -n))
-            used_doc.update(range(p, p - n))
-            used_item.update(range(q, q - n))
-            continue
-        start = 0
-        for i, ok in enumerate([*free, False]):   # what earlier tiles left of it may still be long enough
-            if not ok:
-                if i - start >= SEED_WORDS:
-                    heapq.heappush(waiting, (start - i, q + start, p + start))
-                start = i + 1
+    doc, item, found = _Seeds(doc_at, doc_seed), _Seeds(item_at, item_seed), []
+    size = len(item_at)
+    while most := min(doc.longest(), item.longest(), size):
+        size, beyond, hit = most, most + 1, _common(doc, item, most)
+        if not hit:   # a common run holds common runs of every shorter length, so halving finds the longest
+            size, beyond = 0, most
+        while beyond - size > 1:
+            middle = (size + beyond) // 2
+            if at := _common(doc, item, middle):
+                size, hit = middle, at
+            else:
+                beyond = middle
+        if not hit:
+            break
+        found.append((*hit, size + SEED_WORDS - 1))
+        for text, place in zip((doc, item), hit):
+            text.mark(place, found[-1][2])
     return found
 
 
@@ -118,17 +159,21 @@ def _bitmap(item_seeds: DataFrame) -> np.ndarray:
     return bits
 
 
-def _tiled(pairs: Column) -> Column:
+def _tiled(shared: Column) -> Column:
     @F.arrow_udf("n_tiles int, covered int")
     def tile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             found = []
             for row in rows:
-                places = row.values
-                found.append(tiles(places.field("at").to_numpy().astype(np.int64), places.field("item_at").to_numpy().astype(np.int64)))
+                sides = []
+                for name in ("at", "item_at"):
+                    places = row.values.field(name)
+                    seed = np.repeat(row.values.field("seed").to_numpy().view(np.uint64), places.value_lengths().to_numpy())
+                    sides += [places.flatten().to_numpy().astype(np.int64), seed]
+                found.append(tiles(*sides))
             yield pa.StructArray.from_arrays([pa.array([len(t) for t in found], pa.int32()), pa.array([sum(x[2] for x in t) for t in found], pa.int32())], names=["n_tiles", "covered"])
 
-    return tile(pairs)
+    return tile(shared)
 
 
 def _key(docs: DataFrame, id_column: str, text: str) -> Column:
@@ -142,14 +187,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_coverage: fl
     An item is held if at least ``least_coverage`` of its words lie in common passages of SEED_WORDS words or
     more.  Null and empty texts hold nothing, and items shorter than a seed are never found.
     """
-    items = saved(_seed_rows(benchmark.select(F.col("item_id").alias("key"), "text")).distinct(), "benchmark_seeds").select(
+    items = saved(_seed_rows(benchmark.select(F.col("item_id").alias("key"), "text")).groupBy("key", "seed", "n_words").agg(F.collect_set("at").alias("at")), "benchmark_seeds").select(
         F.col("key").alias("item_id"), F.col("at").alias("item_at"), "seed", F.col("n_words").alias("item_words"))
     rows = docs.select(_key(docs, id_column, text).alias("key"), F.col(text).alias("text"))
-    hits = _seed_rows(rows, _bitmap(items)).select("key", "at", "seed")
-    shared = hits.join(items, "seed").groupBy("key", "item_id", "item_words").agg(F.collect_set(F.struct("at", "item_at")).alias("pairs"))
+    # Places of a seed stay apart for both sides: a word repeated n times in one and m times in the other gives n + m numbers, not n * m.
+    hits = _seed_rows(rows, _bitmap(items)).groupBy("key", "seed").agg(F.collect_set("at").alias("at"))
+    shared = hits.join(items, "seed").groupBy("key", "item_id", "item_words").agg(
+        F.collect_list(F.struct("seed", "at", "item_at")).alias("seeds"), F.sum(F.size("item_at")).alias("places"))
     # A seed covers SEED_WORDS words at most, so pairs with too few seeds need no tiling.
-    enough = shared.where(F.size("pairs") * SEED_WORDS >= least_coverage * F.col("item_words"))
-    tiled = enough.select("key", "item_id", "item_words", _tiled(F.col("pairs")).alias("t"))
+    enough = shared.where(F.col("places") * SEED_WORDS >= least_coverage * F.col("item_words"))
+    tiled = enough.select("key", "item_id", "item_words", _tiled(F.col("seeds")).alias("t"))
     return tiled.select("key", "item_id", (F.col("t.covered") / F.col("item_words")).alias("coverage"), "t.n_tiles").where(F.col("coverage") >= least_coverage)
 
 
