@@ -51,6 +51,14 @@ def test_forms_equal_those_of_all_pairs(spark, monkeypatch, block_words):
     assert spelling.spelling_forms(docs.limit(0)).count() == 0
 
 
+def test_of_equally_frequent_forms_the_first_in_order_counts(spark):
+    # Invented words: one form is the beginning of the other.
+    texts = ["bordera " * 5, "border " * 30, "borders " * 30]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.word: (r.form, r.root, r.n_near) for r in spelling.spelling_forms(docs).collect()}
+    assert got == {"bordera": ("border", "border", 2), "border": (None, "border", 2), "borders": (None, "borders", 2)}
+
+
 def test_given_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     want = compared_plainly([r.text for r in docs.select("text").collect()])

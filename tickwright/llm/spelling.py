@@ -149,7 +149,7 @@ def spelling_forms(docs: DataFrame, text: str = "text", least_length: int = 6, l
     repeated rows count again.
     """
     words = saved(word_counts(docs, text, least_length, least), "word_counts")
-    best = F.max_by(F.struct("near", "near_n"), F.struct("near_n", F.transform(F.split("near", ""), lambda c: -F.ascii(c))))
+    best = F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), "near"))
     near = near_words(words).groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
     fits = F.col("best.near_n") >= times * F.col("n")
     formed = saved(near.select("word", "n_near", F.when(fits, F.col("best.near")).alias("form"), F.when(fits, F.col("best.near_n")).alias("form_n")), "near_words")
