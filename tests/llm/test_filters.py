@@ -61,6 +61,13 @@ def test_classifier_on_held_out_labels(spark, data_dir):
     assert held > 0.95
 
 
+def test_close_pairs_are_not_searched_by_broadcast(spark):
+    # A fingerprint becomes dozens of rows in this join, so a table that looks small would fill the driver's memory.
+    found = near_duplicates.close_pairs(spark.createDataFrame([(0,), (7,), (15,)], "fingerprint long"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(0, 7), (7, 15)}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     pick, fps = random.Random(5), []
     for _ in range(60):

@@ -53,7 +53,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     home = rows.select(F.col("fp").alias("a"), F.inline(homes))
     visit = rows.select(F.col("fp").alias("b"), F.inline(anchors))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    return home.join(visit, ["band", "anchor"]).where(near).select("a", "b")
+    # Each fingerprint becomes many rows here, which its table's size doesn't tell: neither side is small enough to broadcast.
+    return home.join(visit.hint("merge"), ["band", "anchor"]).where(near).select("a", "b")
 
 
 def duplicate_groups(rows: DataFrame, max_distance: int = 3) -> DataFrame:
