@@ -68,6 +68,20 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
     assert similar_documents.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_whole_sets_of_unlike_texts_are_not_stored(spark, monkeypatch):
+    plain, stored = similar_documents.saved, []
+
+    def noted(df, name):
+        stored.append(plain(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(similar_documents, "saved", noted)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(404))) for i in range(40)], "doc_id long, text string")
+    assert similar_documents.similar_documents(docs).where("n_shingles = 400 and component_id = doc_id").count() == 40
+    held = [t.selectExpr("coalesce(sum(size(elements)), 0)").first()[0] for t in stored if "elements" in t.columns]
+    assert 0 < sum(held) < 40 * 400 / 2
+
+
 def test_similar_sets_share_a_signature_and_are_found():
     rng = np.random.default_rng(5)
     for _ in range(600):

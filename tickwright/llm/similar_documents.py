@@ -1,7 +1,8 @@
 """Groups of documents that share most of their word shingles, found exactly.
 
 Each document is the set of its distinct shingles.  Most documents drop out at once: a set with too many elements
-that no other set holds is similar to none.  The rest is dealt to shards such that similar ones always meet.  The
+that no other set holds is similar to none.  A part of each set is enough to tell, so whole sets are only made of the
+texts that are left, and never stored for all.  These are dealt to shards such that similar ones always meet.  The
 elements of a set are dealt to parts by their hash.  Two similar sets differ in at most d elements, so of more than
 d parts at least one is equal in both.  Documents with an equal part are linked, and a shard is what hangs together
 by such links.  Inside a shard the similar sets are found by a search over inverted lists.
@@ -142,17 +143,17 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_company(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that may be similar to another one, by the number of their elements that no other set holds.
+    """(node, text_hash) of the sets that may be similar to another one, by how many elements no other set holds.
 
-    Some elements are looked at, those with a hash below LOOKED_AT.  A set similar to another one has at most
-    100 - ``percent`` % of its elements to itself, so more than that among those looked at rules it out.
+    ``sets`` has the ``size`` of each set, but as ``elements`` only those with a hash below LOOKED_AT, ``looked_at`` in
+    number.  A set similar to another one has at most 100 - ``percent`` % of its elements to itself, so more than that
+    among those looked at rules it out.  Of several texts with the same set one is named.
     """
 
     def looked_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _steps(batches):
             element, sizes = _rows(part, "elements")
-            low = element < LOOKED_AT
-            element, node = element[low].view(np.int64), np.repeat(part.column("node").to_numpy(), sizes)[low]
+            element, node = element.view(np.int64), np.repeat(part.column("node").to_numpy(), sizes)
             order = np.lexsort((node, element))
             element, node = element[order], node[order]
             fresh = np.concatenate([[True], (element[1:] != element[:-1]) | (node[1:] != node[:-1])])[: len(node)]
@@ -183,16 +184,38 @@ def _with_company(sets: DataFrame, percent: int) -> DataFrame:
     ordered = pieces.repartition("element").sortWithinPartitions("element", "node")
     company = ordered.mapInArrow(shared, "node long").groupBy("node").agg(F.count("*").alias("shared"))
     alone = F.col("looked_at") - F.coalesce("shared", F.lit(0))
-    slim = sets.select("node", "looked_at", F.size("elements").alias("size")).distinct()
-    left = saved(slim.join(company, "node", "left").where(100 * alone <= (100 - percent) * F.col("size")).select("node"), "sets_with_company")
-    bits = sets.sparkSession.sparkContext.broadcast(hash_bits(left, BITMAP))
+    slim = sets.groupBy("node").agg(*(F.min(c).alias(c) for c in ("size", "looked_at", "text_hash")))
+    left = slim.join(company, "node", "left").where(100 * alone <= (100 - percent) * F.col("size"))
+    return saved(left.select("node", "text_hash"), "sets_with_company")
+
+
+def _node(elements: np.ndarray) -> int | None:
+    """A number for a set of elements; none for the empty set."""
+    return xxhash.xxh64_intdigest(elements.tobytes()) - (1 << 63) if len(elements) else None
+
+
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
+
+
+def _whole_sets(texts: DataFrame, left: DataFrame, width: int) -> DataFrame:
+    """(node, elements) for each node of ``left``, made anew from the only column of ``texts``."""
+    bits = texts.sparkSession.sparkContext.broadcast(hash_bits(left.select("text_hash"), BITMAP))
 
     @F.arrow_udf("boolean")
-    def may_be_left(nodes: pa.Array) -> pa.Array:
-        return pa.array(marked(bits.value, nodes.to_numpy().view(np.uint64)))
+    def may_be_left(hashes: pa.Array) -> pa.Array:
+        return pa.array(marked(bits.value, hashes.to_numpy().view(np.uint64)))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_steps(batch.column(0)):
+                sets = list(shingle_sets(part, width))
+                yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), _lists(sets)], ["node", "elements"])
 
-    # The bitmap spares most sets, the bulk of the data, the way to the join.
-    return sets.where(may_be_left("node")).join(left, "node", "left_semi").select("node", "elements")
+    # The bitmap spares most texts, the bulk of the data, the way to the join.
+    sets = texts.where(may_be_left(F.xxhash64(*texts.columns))).mapInArrow(whole, "node long, elements array<long>")
+    return saved(sets.join(left, "node", "left_semi").dropDuplicates(["node"]), "compared_sets")
 
 
 def _shards(sets: DataFrame, percent: int) -> DataFrame:
@@ -264,11 +287,10 @@ def _search(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
 def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     """(node, root) for every set that is similar to another one; sets linked through others have the same root.
 
-    ``sets`` has a number of each distinct set, ``node``, its ``elements``, ascending distinct hashes, and ``looked_at``,
-    the number of those below LOOKED_AT; repeated rows do no harm.  The first set of each shard is searched for first.  What is similar to it hangs together
-    already, so only the rest is searched for then: a large group of alike sets costs one search, not one a set.
+    ``sets`` has a number of each distinct set, ``node``, and its ``elements``, ascending distinct hashes.  The first
+    set of each shard is searched for first.  What is similar to it hangs together already, so only the rest is
+    searched for then: a large group of alike sets costs one search, not one a set.
     """
-    sets = saved(_with_company(sets, percent).dropDuplicates(["node"]), "compared_sets")
     members = saved(sets.join(_shards(sets, percent), "node"), "shard_members")
     tasks = members.groupBy("root").agg(F.ceil(F.sum(F.size("elements")) / TASK_ELEMENTS).alias("tasks"))
     placed = members.join(tasks, "root")
@@ -286,19 +308,23 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     group but never name it.  Repeated rows all stay; a very long text is one set like any other.
     """
 
-    @F.arrow_udf("struct<node: long, looked_at: int, elements: array<long>>")
+    @F.arrow_udf("struct<node: long, size: long, looked_at: int, elements: array<long>>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = list(shingle_sets(texts, width))
-            nodes = pa.array([xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64())
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            elements = pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
-            low = pa.array([int(np.searchsorted(s, LOOKED_AT)) for s in sets], pa.int32())
-            yield pa.StructArray.from_arrays([nodes, low, pa.ListArray.from_arrays(pa.array(ends), elements)], names=["node", "looked_at", "elements"])
-
-    rows = saved(docs.select(F.col(id_column).alias("id"), described(F.col(text)).alias("s")).select("id", "s.*"), "shingle_sets")
-    roots = similar_sets(rows.where("node is not null"), percent)
-    slim = rows.select("id", "node", F.size("elements").cast("long").alias("n_shingles"))
+            nodes, sizes, looked_at = [], [], []
+            for elements in shingle_sets(texts, width):
+                nodes.append(_node(elements))
+                sizes.append(len(elements))
+                looked_at.append(elements[: np.searchsorted(elements, LOOKED_AT)].copy())
+            yield pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(map(len, looked_at), pa.int32()), _lists(looked_at)],
+                                             names=["node", "size", "looked_at", "elements"])
+
+    texts = docs.select(F.col(text).alias("text"))
+    described_rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), described(F.col(text)).alias("s"))
+    rows = saved(described_rows.select("id", "text_hash", "s.*"), "looked_at_shingles")
+    left = _with_company(rows.where("node is not null"), percent)
+    roots = similar_sets(_whole_sets(texts, left, width), percent)
+    slim = rows.select("id", "node", F.col("size").alias("n_shingles"))
     classes = slim.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
     linked = classes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
     named = linked.join(linked.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
