@@ -28,6 +28,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 LETTER_SETS, BLOCK_BITS = 4, 12
 #: Words of a block that one task holds as a matrix; a larger block is split.
 BLOCK_WORDS = 4096
+#: Words compared with such a block at once.
+COMPARED_WORDS = 512
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 1 << 19
 
@@ -100,7 +102,8 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             word, n = batch.column("word").to_pylist(), batch.column("n").to_pylist()
             key = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("block", "part", "visit")])
-            cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist(), len(word)]
+            changes = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+            cuts = sorted({0, *changes.tolist(), *range(0, len(word), COMPARED_WORDS), len(word)})
             counts, ends, out = letter_counts(word), outer_letters(word), []
             for a, b in ((a, b) for a, b in zip(cuts, cuts[1:]) if a < b):
                 block, part, visit = key[:, a].tolist()
