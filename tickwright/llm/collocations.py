@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -104,20 +105,25 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     """
     bits = docs.sparkSession.sparkContext.broadcast(_frequent(docs, least))
 
+    def listed(texts: LanguageTexts) -> Iterator[pa.RecordBatch]:
+        index = texts.index
+        words = index.single_words()
+        pairs = index.extend_left(words)
+        pairs = pairs.where(marked(bits.value, texts.keys(index.spelled(pairs))))
+        triples: Intervals = index.extend_left(pairs)   # these end with a frequent pair; they must begin with one, too
+        triples = triples.where(marked(bits.value, texts.keys(index.spelled(triples)[:, :2])))
+        words = words.where(marked(bits.value, texts.keys(index.spelled(words))))
+        yield rows(texts, 0, pa.array([""]), np.array([texts.n_words]))
+        for found in (words, pairs, triples):
+            yield rows(texts, found.size, texts.phrases(index.spelled(found)), found.count)
+
+    def rows(texts: LanguageTexts, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([texts.lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrases.cast(pa.string()), pa.array(n)],
+                                          ["lang", "size", "phrase", "f"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches):
-            for texts in _per_language(table, 3):
-                index, rows = texts.index, [(0, pa.array([""], pa.large_string()), np.array([texts.n_words]))]
-                words = index.single_words()
-                pairs = index.extend_left(words)
-                pairs = pairs.where(marked(bits.value, texts.keys(index.spelled(pairs))))
-                triples: Intervals = index.extend_left(pairs)   # these end with a frequent pair; they must begin with one, too
-                triples = triples.where(marked(bits.value, texts.keys(index.spelled(triples)[:, :2])))
-                for found in (words.where(marked(bits.value, texts.keys(index.spelled(words)))), pairs, triples):
-                    rows.append((found.size, texts.phrases(index.spelled(found)), found.count))
-                for size, phrases, n in rows:
-                    yield pa.RecordBatch.from_arrays([pa.array([texts.lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrases.cast(pa.string()), pa.array(n)],
-                                                     ["lang", "size", "phrase", "f"])
+        # No name here holds an index, so each is gone before the next is built.
+        return chain.from_iterable(map(listed, chain.from_iterable(_per_language(table, 3) for table in gathered(batches))))
 
     counted = docs.mapInArrow(count, "lang string, size int, phrase string, f long")
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
