@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickwright.llm import collocations
@@ -74,3 +75,26 @@ def test_index_counts_every_phrase():
         for found in (ones, left, right, index.extend_left(left), index.extend_right(right), index.extend_left(right)):
             runs = (tuple(words[i : i + found.size].tolist()) for i in range(len(words) - found.size + 1))
             assert dict(zip(map(tuple, index.spelled(found).tolist()), found.count.tolist())) == Counter(r for r in runs if 0 not in r)
+
+
+def test_phrases_leave_a_task_in_short_batches(spark, monkeypatch):
+    # One batch with all phrases of an index takes as much memory again as the index, here and in the reader.
+    monkeypatch.setattr(collocations, "ROWS", 50)
+    sizes = []
+    bits, table = np.full(1 << 10, 255, np.uint8), pa.table({"lang": ["en"], "text": [" ".join(f"w{i % 400}" for i in range(4000))]})
+
+    class Documents:
+        sparkSession = spark
+
+        def mapInArrow(self, count, schema):
+            sizes.extend(len(batch) for batch in count(iter(table.to_batches())))
+            return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(collocations, "_frequent", lambda docs, least: bits)
+    collocations.phrase_counts(Documents())
+    assert max(sizes) <= 50 and sum(sizes) == 1 + 3 * 400
+
+
+def test_index_takes_32_bits_a_position():
+    index = PhraseIndex(np.arange(1, 1000), 3)
+    assert {a.dtype.itemsize for a in (index.words, index.order, index.before, index.back)} == {4}

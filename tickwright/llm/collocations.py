@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.llm.arrow_text import byte_steps
 from tickwright.llm.bitmaps import hash_bits, marked
 from tickwright.llm.phrase_index import Intervals, PhraseIndex
 from tickwright.llm.shared import saved
@@ -27,6 +28,8 @@ from tickwright.llm.shared import saved
 BREAK, BREAKS = ".", "[.,;:!?\n-\r]"
 #: Bytes of text in one index.
 INDEX_BYTES = 20 << 20
+#: Phrases that are spelled out at once.
+ROWS = 1 << 16
 #: Bits of the bitmap of frequent phrases, 16 MB; with more phrases it lets more rare ones through, and none is lost.
 BITMAP = 27
 LARGE = partial(pa.scalar, type=pa.large_string())
@@ -51,16 +54,25 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _coded_words(texts: pa.ChunkedArray) -> pa.DictionaryArray:
+    """All words of all texts one after another; BREAK stands at the end of each piece."""
+
+    def coded(part: pa.Array) -> pa.DictionaryArray:
+        spaced = pc.replace_substring_regex(pc.binary_join_element_wise(pc.ascii_lower(part), LARGE(BREAK), LARGE(" ")), BREAKS, f" {BREAK} ")
+        words = pc.ascii_split_whitespace(spaced).flatten()
+        return words.filter(pc.not_equal(words, "")).dictionary_encode()
+
+    return pa.chunked_array([coded(part) for chunk in texts.chunks for part in byte_steps(chunk)]).unify_dictionaries().combine_chunks()
+
+
 class LanguageTexts:
     """The texts of one language in one index, with a dictionary of their words."""
 
     def __init__(self, lang: str, texts: pa.ChunkedArray, depth: int):
-        lowered = pc.ascii_lower(texts.combine_chunks().cast(pa.large_string()))
-        spaced = pc.replace_substring_regex(pc.binary_join_element_wise(lowered, LARGE(BREAK), LARGE(" ")), BREAKS, f" {BREAK} ")
-        words = pc.ascii_split_whitespace(spaced).flatten()
-        coded = words.filter(pc.not_equal(words, "")).dictionary_encode()
+        coded = _coded_words(texts)
         self.lang, self.dictionary = lang, coded.dictionary
-        number = coded.indices.to_numpy().astype(np.int64) + 1
+        number = coded.indices.to_numpy() + np.int32(1)
+        del coded
         number[number == pc.index(self.dictionary, BREAK).as_py() + 1] = 0
         self.n_words = int(np.count_nonzero(number))
         self.index = PhraseIndex(number, depth)
@@ -74,6 +86,10 @@ class LanguageTexts:
             key = (key ^ (key >> np.uint64(29))) * BASE + self.hashes[words[:, k] - 1]
         return key ^ (key >> np.uint64(32))
 
+    def among(self, bits: np.ndarray, found: Intervals, size: int) -> Intervals:
+        """The phrases whose first ``size`` words may be in the set ``bits``."""
+        return found.where(np.concatenate([np.zeros(0, bool), *(marked(bits, self.keys(self.index.spelled(part)[:, :size])) for part in found.steps(ROWS))]))
+
     def phrases(self, words: np.ndarray) -> pa.Array:
         return pc.binary_join_element_wise(*(self.dictionary.take(pa.array(words[:, k] - 1)) for k in range(words.shape[1])), LARGE(" "))
 
@@ -91,8 +107,9 @@ def _frequent(docs: DataFrame, least: int) -> np.ndarray:
             for texts in _per_language(table, 2):
                 words = texts.index.single_words()
                 for found in (words, texts.index.extend_left(words)):
-                    keys = texts.keys(texts.index.spelled(found))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found.count)], ["key", "n"])
+                    for part in found.steps(ROWS):
+                        keys = texts.keys(texts.index.spelled(part))
+                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(part.count)], ["key", "n"])
 
     summed = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return hash_bits(summed.select("key"), BITMAP)
@@ -108,14 +125,14 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     def listed(texts: LanguageTexts) -> Iterator[pa.RecordBatch]:
         index = texts.index
         words = index.single_words()
-        pairs = index.extend_left(words)
-        pairs = pairs.where(marked(bits.value, texts.keys(index.spelled(pairs))))
-        triples: Intervals = index.extend_left(pairs)   # these end with a frequent pair; they must begin with one, too
-        triples = triples.where(marked(bits.value, texts.keys(index.spelled(triples)[:, :2])))
-        words = words.where(marked(bits.value, texts.keys(index.spelled(words))))
+        pairs = texts.among(bits.value, index.extend_left(words), 2)
+        words = texts.among(bits.value, words, 1)
+        # Triples end with a frequent pair here; they must begin with one, too.
+        triples = texts.among(bits.value, index.extend_left(pairs), 2)
         yield rows(texts, 0, pa.array([""]), np.array([texts.n_words]))
         for found in (words, pairs, triples):
-            yield rows(texts, found.size, texts.phrases(index.spelled(found)), found.count)
+            for part in found.steps(ROWS):
+                yield rows(texts, found.size, texts.phrases(index.spelled(part)), part.count)
 
     def rows(texts: LanguageTexts, size: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([texts.lang] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), phrases.cast(pa.string()), pa.array(n)],
