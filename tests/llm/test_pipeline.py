@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickwright.llm import near_duplicates, quality_rules
+from tickwright.llm import near_duplicates, quality_classifier, quality_rules
 
 
 def test_every_stage_keeps_columns_and_only_drops_rows(spark, data_dir):
@@ -34,3 +34,24 @@ def test_rules_keep_exactly_the_rows_judged_good(spark, sf001):
     want = quality_rules.judged(docs, labels, F.col("doc_id")).where("kept").select("carry")
     got = quality_rules.keep_good(docs, labels).select("doc_id")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_quality_stages_never_shuffle_texts(spark, odd_docs, labels):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)   # as if very many texts were rejected
+    try:
+        for stage in (quality_classifier, quality_rules):
+            kept = stage.keep_good(odd_docs, labels)
+            assert "LeftAnti" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert kept.schema.simpleString() == odd_docs.schema.simpleString() and kept.exceptAll(odd_docs).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_classifier_keeps_exactly_the_rows_scored_high(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.union(docs.limit(20)).union(docs.limit(3).withColumn("text", F.lit(None)))
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    want = quality_classifier.scored(docs, labels, F.col("doc_id")).where("score >= 0.7").select("carry")
+    got = quality_classifier.keep_good(docs, labels).select("doc_id")
+    assert 0 < got.count() < docs.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

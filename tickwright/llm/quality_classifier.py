@@ -168,8 +168,7 @@ def scored(docs: DataFrame, labels: DataFrame, carry: Column, unlabelled: Column
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7, text: str = "text", **options) -> DataFrame:
     """The documents that score at least ``least``, with all their columns.
 
-    A score follows from the text alone, so rejected texts are named by two hashes and taken out by an anti-join.
+    Rows wait beside the features of their texts until the model is known, so no text is shuffled.
     """
-    key = F.struct(F.xxhash64(text).alias("rejected_a"), F.hash(text).alias("rejected_b"))
-    rejected = saved(scored(docs, labels, key, text=text, **options).where(F.col("score") < least).select("carry.*").distinct(), "rejected_texts")
-    return docs.join(rejected, (F.xxhash64(docs[text]) == rejected.rejected_a) & (F.hash(docs[text]) == rejected.rejected_b), "left_anti")
+    judged = scored(docs, labels, F.struct("*"), text=text, **options)
+    return judged.where(F.col("score") >= least).select("carry.*")
